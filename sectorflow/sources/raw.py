@@ -107,8 +107,16 @@ def check_schema(df: DataFrame, name: str) -> DataFrame:
 
 
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read a landed table from ``root`` and enforce its declared schema."""
-    return check_schema(spark.read.parquet(table_path(root, name)), name)
+    """Read a table from ``root`` and enforce its declared schema.
+
+    A table that the jobs maintain as committed versions is read at its
+    newest version.
+    """
+    from sectorflow.sources.store import current_location
+
+    path = table_path(root, name)
+    location = current_location(spark, path) or path
+    return check_schema(spark.read.parquet(location), name)
 
 
 class Tables:
