@@ -41,9 +41,10 @@ def member_caps(listed: DataFrame, caps: DataFrame, start: dt.date | str,
     start = as_date(start)
     day = F.col("trade_date")
     caps = caps.where(day >= F.lit(start) if inclusive else day > F.lit(start))
-    return (caps.join(listed.select("bk_code", "ts_code"), "ts_code")
-            .select("bk_code", "ts_code", "trade_date",
-                    cap_in_100m("total_mv").alias("total_mv")))
+    # Rescale once per security and day, before the join fans each row out to its sectors.
+    scaled = caps.select("ts_code", "trade_date", cap_in_100m("total_mv").alias("total_mv"))
+    return (scaled.join(listed.select("bk_code", "ts_code"), "ts_code")
+            .select("bk_code", "ts_code", "trade_date", "total_mv"))
 
 
 def sector_caps(member_caps_df: DataFrame) -> DataFrame:

@@ -71,8 +71,9 @@ def sector_daily_rebuild(members: DataFrame, listings: DataFrame, stock_caps: Da
     the start at all, so no scan of the feed is needed to find that day.
     """
     listed = listed_members_of(members, listings)
-    caps = latest_caps(stock_caps).join(listed.select("bk_code", "ts_code"), "ts_code")
-    days = sector_caps(caps.select("bk_code", "trade_date", cap_in_100m("total_mv").alias("total_mv")))
+    caps = (latest_caps(stock_caps).select("ts_code", "trade_date", cap_in_100m("total_mv").alias("total_mv"))
+            .join(listed.select("bk_code", "ts_code"), "ts_code"))
+    days = sector_caps(caps.select("bk_code", "trade_date", "total_mv"))
     paired = with_previous_day(days).where(F.col("last_date").isNotNull())
     return (paired.join(sector_names(members), "bk_code")
             .select("bk_code", "bk_name", "trade_date", "total_mv",
@@ -112,9 +113,10 @@ def sector_daily_refresh(sector_series: DataFrame, members: DataFrame, listings:
         caps = caps.where(F.col("trade_date") >= F.lit(min_start))
     if through is not None:
         caps = caps.where(F.col("trade_date") <= F.lit(as_date(through)))
-    rows = (caps.join(listed.select("bk_code", "ts_code", "resume_from"), "ts_code")
+    scaled = caps.select("ts_code", "trade_date", cap_in_100m("total_mv").alias("total_mv"))
+    rows = (scaled.join(listed.select("bk_code", "ts_code", "resume_from"), "ts_code")
             .where(F.col("trade_date") >= F.col("resume_from"))
-            .select("bk_code", "trade_date", cap_in_100m("total_mv").alias("total_mv")))
+            .select("bk_code", "trade_date", "total_mv"))
     paired = with_previous_day(sector_caps(rows)).where(F.col("last_date").isNotNull())
     return (paired.join(sector_names(members), "bk_code")
             .select("bk_code", "bk_name", "trade_date", "total_mv",
