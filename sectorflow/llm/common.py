@@ -23,10 +23,14 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder, which the driver and all executors reach."""
+    return spark.sparkContext.getCheckpointDir() or ensure_checkpoint_dir(spark)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the session's shared checkpoint folder and continue from there."""
-    if not df.sparkSession.sparkContext.getCheckpointDir():
-        ensure_checkpoint_dir(df.sparkSession)
+    """Write ``df`` to the shared checkpoint folder and continue from there."""
+    shared_folder(df.sparkSession)
     return df.checkpoint()
 
 
