@@ -17,6 +17,8 @@ from sectorflow.session import ensure_checkpoint_dir
 WHITE_SPACE = "\\x20\\x09-\\x0D"
 # Text handled at once; intermediate arrays take about forty times as much.
 BLOCK_BYTES = 1 << 20
+# Most labelled texts that a classifier is fitted on.
+SAMPLE_ROWS = 20_000
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -39,6 +41,18 @@ def fold(id_column: str, folds: int) -> Column:
     return F.crc32(F.col(id_column).cast("string")) % folds
 
 
+def labelled_texts(documents: DataFrame, labels: DataFrame, label: str,
+                   sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+    """At most ``sample_rows`` labelled texts, chosen by a hash of their id.
+
+    The bound makes the labels small enough to broadcast, so no text is shuffled for the join.
+    """
+    chosen = (labels.where(F.col(label).isin(0, 1))
+              .groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
+              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows))
+    return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+
+
 def text_slices(texts: pa.Array, most: int = BLOCK_BYTES) -> Iterator[pa.Array]:
     """Consecutive slices of about ``most`` bytes; a longer text is a slice of its own."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
@@ -120,3 +134,23 @@ def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     if not hashes:
         return np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
     return np.concatenate(hashes), np.searchsorted(np.concatenate(starts), text_starts)
+
+
+def sorted_groups(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
+    """One table for each run of rows that agree in ``keys``; the rows arrive sorted by them."""
+    held: list[pa.RecordBatch] = []
+    last = None
+    for batch in batches:
+        found = list(zip(*(batch.column(k).to_pylist() for k in keys)))
+        start = 0
+        for i, key in enumerate(found):
+            if key != last:
+                if i > start:
+                    held.append(batch.slice(start, i - start))
+                if held:
+                    yield pa.Table.from_batches(held)
+                held, start, last = [], i, key
+        if start < len(found):
+            held.append(batch.slice(start))
+    if held:
+        yield pa.Table.from_batches(held)

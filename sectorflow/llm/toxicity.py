@@ -18,12 +18,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sectorflow.llm.common import batch_slices, cut_lineage, distinct, fold, read_table, text_slices
+from sectorflow.llm.common import SAMPLE_ROWS, batch_slices, cut_lineage, distinct, fold, labelled_texts, read_table, text_slices
 
 ORDERS = (4, 5, 6)
 BUCKET_BITS = 20
-# Most labelled texts the classifier is fitted on, and most buckets it keeps.
-SAMPLE_ROWS = 20_000
+# Most buckets the classifier keeps.
 FEATURES = 16_384
 # A kept bucket is at least e times as frequent in one class as in the other.
 LEAST_RATIO = 1.0
@@ -148,18 +147,6 @@ def _logistic(rows: np.ndarray, at: np.ndarray, scale: np.ndarray, y: np.ndarray
     return w, b
 
 
-def labelled_texts(documents: DataFrame, labels: DataFrame, label: str,
-                   sample_rows: int = SAMPLE_ROWS) -> DataFrame:
-    """At most ``sample_rows`` labelled texts, chosen by a hash of their id.
-
-    The bound makes the labels small enough to broadcast, so no text is shuffled for the join.
-    """
-    chosen = (labels.where(F.col(label).isin(0, 1))
-              .groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows))
-    return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-
-
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document, learned from the labelled ones outside the held-out fifth."""
     documents = read_table(spark, root, "documents").select("doc_id", "text")
