@@ -112,28 +112,30 @@ class ClassModel:
         keys = np.stack([one * 4, two * 4 + 1, three * 4 + 2, (one * 65_536 + two) * 4 + 3]).astype(np.uint64)
         return ((keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - 14)).astype(np.uint16)
 
-    def log_classes(self, features: np.ndarray) -> np.ndarray:
-        """Natural log of each class's probability."""
-        scores = self.weights[features[0]] + self.prior
-        for k in range(1, FEATURES):
-            scores += self.weights[features[k]]
-        scores -= scores.max(1, keepdims=True)
-        return scores - np.log(np.exp(scores).sum(1, keepdims=True))
+    def class_scores(self, features: np.ndarray) -> np.ndarray:
+        """Sum of each class's prior and weights; bounded steps keep its exponential in range."""
+        scores = np.take(self.weights, features[0], axis=0)
+        scores += self.prior
+        for bucket in features[1:]:
+            scores += np.take(self.weights, bucket, axis=0)
+        return scores
 
     def gradient(self, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         """Observed and expected classes of each bucket, one after the other."""
-        seen, expected = np.zeros(BUCKETS * CLASSES), np.zeros((BUCKETS, CLASSES), np.float64)
+        seen, expected = np.zeros(BUCKETS * CLASSES), np.zeros((BUCKETS, CLASSES))
         for _, codes, own in _codes(batches, self.end):
             for start in range(0, len(own), CHUNK):
                 at = own[start:start + CHUNK]
                 features = self.features(codes, at)
-                chances, truth = np.exp(self.log_classes(features)), self.classes[codes[at]]
+                truth = self.classes[codes[at]]
+                chances = np.exp(self.class_scores(features))
+                chances /= chances @ np.ones((CLASSES, 1), np.float32)
                 for bucket in features:
                     np.add.at(seen, bucket * np.int64(CLASSES) + truth, 1.0)
                     order = np.argsort(bucket, kind="stable")
                     ordered = bucket[order]
                     starts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
-                    expected[ordered[starts]] += np.add.reduceat(chances[order], starts, axis=0)
+                    expected[ordered[starts]] += np.add.reduceat(np.take(chances, order, axis=0), starts, axis=0)
         return np.concatenate([seen, expected.ravel()])
 
 
@@ -240,8 +242,8 @@ def language_scores(documents: DataFrame) -> DataFrame:
             chance = np.zeros(len(own))
             for start in range(0, len(own), CHUNK):
                 at = own[start:start + CHUNK]
-                logs = model.log_classes(model.features(codes, at))
-                chance[start:start + CHUNK] = logs[np.arange(len(at)), classes[codes[at]]]
+                scores = model.class_scores(model.features(codes, at))
+                chance[start:start + CHUNK] = scores[np.arange(len(at)), classes[codes[at]]] - np.log(np.exp(scores).sum(1))
             lengths = pc.binary_length(batch.column("codes")).to_numpy() // 2
             starts, found = np.cumsum(lengths) - lengths, codes[own]
             sums = [np.add.reduceat(x, starts) if len(starts) else np.zeros(0) for x in (
