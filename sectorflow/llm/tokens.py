@@ -1,8 +1,9 @@
 """Token ids of texts, with a cache of words.
 
-Byte-level BPE never joins characters across the start of white space that
-follows a word, so a text's ids are those of its words, each with the white
-space before it.  Words repeat, and a word seen before costs one lookup.
+Byte-level BPE never joins letters or digits with a mark or white space that
+follows them, so a text's ids are those of its words, each with the white space
+before it, and of the marks between.  Words repeat, and a word seen before costs
+one lookup.
 """
 
 from __future__ import annotations
@@ -10,13 +11,15 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
 
-WORD = re.compile(r"[ \t\n\r]*[^ \t\n\r]+|[ \t\n\r]+")
+# White space with the letters and digits, or the other characters, that follow it.
+PART = re.compile(r"[ \t\n\r]*(?:[^\W_]+|[^ \t\n\r]+)|[ \t\n\r]+")
 OTHER_SPACE = re.compile(r"[^\S \t\n\r]")
-CACHED_WORDS = 400_000
+CACHED_WORDS = 700_000
 
 
 class WordTokenizer:
@@ -33,20 +36,34 @@ class WordTokenizer:
         self.by_word = (steps.get("type") == "ByteLevel" and steps.get("use_regex", True)
                         and not steps["add_prefix_space"] and state["normalizer"] is None)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.cache: dict[str, bytes] = {}
+        self.kind = "H" if self.dtype.itemsize == 2 else "I"
+        self.words: dict[str, bytes] = {}  # ids of a word with the space before it
+        self.parts: dict[str, bytes] = {}
+
+    def _whole(self, texts: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [array(self.kind, x.ids).tobytes() for x in found]
+
+    def _by_part(self, texts: list[str]) -> list[bytes]:
+        """Ids of short texts, put together from their parts."""
+        parts = [PART.findall(t) for t in texts]
+        new = list(set().union(*parts).difference(self.parts))
+        for at in range(0, len(new), 4096):
+            self.parts.update(zip(new[at:at + 4096], self._whole(new[at:at + 4096])))
+        return [b"".join(map(self.parts.__getitem__, p)) for p in parts]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text, without special tokens, as bytes of ``dtype``."""
-        words = [WORD.findall(t) if self.by_word and not OTHER_SPACE.search(t) else [t] for t in texts]
-        new = list({w for ws in words for w in ws}.difference(self.cache))
-        if len(self.cache) + len(new) > CACHED_WORDS:
-            self.cache.clear()
-            new = list({w for ws in words for w in ws})
-        for at in range(0, len(new), 4096):
-            part = new[at:at + 4096]
-            for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.cache[word] = np.array(found.ids, self.dtype).tobytes()
-        return [b"".join(map(self.cache.__getitem__, ws)) for ws in words]
+        simple = [self.by_word and "  " not in t and not t.endswith(" ") and not OTHER_SPACE.search(t) for t in texts]
+        words = [t.split(" ") if s else [] for t, s in zip(texts, simple)]
+        if len(self.words) > CACHED_WORDS:
+            self.words.clear()
+            self.parts.clear()
+        starts = self._by_part([w.pop(0) if w else "" for w in words])
+        new = list(set().union(*words).difference(self.words))
+        self.words.update(zip(new, self._by_part([" " + w for w in new])))
+        return [start + b"".join(map(self.words.__getitem__, w)) if s else self._whole([t])[0]
+                for t, s, start, w in zip(texts, simple, starts, words)]
 
 
 @lru_cache(maxsize=1)
