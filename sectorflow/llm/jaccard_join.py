@@ -31,7 +31,7 @@ PERCENT = 90
 BITMAP_WORDS = 32  # of 64 bits
 LEAF = 32
 FAN_OUT = 8
-TILE_SHINGLES = 2_000_000
+TILE_SHINGLES = 6_000_000
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -72,12 +72,15 @@ def part_signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     bounds, out = _size_classes(percent), []
     own = int(np.searchsorted(bounds, len(shingles), "right")) - 1
     for group in (own, own + 1):
-        parts = 2 * int(bounds[group + 1] - 1) * (100 - percent) // (100 + percent) + 1
+        most = 2 * int(bounds[group + 1] - 1) * (100 - percent) // (100 + percent)  # shingles that may differ
+        parts = most + 1 + (most + 1) // 12
         part = (((shingles >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)).astype(np.int64)
         starts = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
         sums = np.zeros(parts, np.uint64)
         sums[part[starts]] = np.add.reduceat(shingles, starts)
-        out.append(mix(mix(np.arange(parts, dtype=np.uint64) * np.uint64(1 << 10) + np.uint64(group + 1)) + sums))
+        # Differences can't reach all of more than ``most`` parts with shingles; then empty parts needn't count.
+        used = part[starts] if len(starts) > most else np.arange(parts)
+        out.append(mix(mix(used.astype(np.uint64) * np.uint64(1 << 10) + np.uint64(group + 1)) + sums[used]))
     return np.concatenate(out).view(np.int64)
 
 
