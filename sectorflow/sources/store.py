@@ -8,9 +8,9 @@ Two ways of writing, matching how the stored tables are maintained:
   a column (the sector), so a write that dies halfway leaves whole groups
   present or absent and a rerun with ``on_conflict="skip"`` completes it.
 * :func:`replace_table` swaps in a whole new version.  Data goes to a fresh
-  ``v=<id>`` folder and only then is an empty commit marker created; readers
-  take the newest committed version, so they see the old rows or the new
-  rows, never a mix.
+  folder under ``_versions``, which readers of the table's own folder ignore,
+  and only then is an empty commit marker created; readers take the newest
+  committed version, so they see the old rows or the new rows, never a mix.
 
 File-system calls go through Hadoop's FileSystem API, so paths may be local,
 HDFS or object stores.
@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 COMMITS = "_commits"
+VERSIONS = "_versions"
 
 
 class KeyConflict(RuntimeError):
@@ -43,9 +44,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, jpath, _ = _fs(spark, path)
+    return bool(fs.exists(jpath)) and bool(fs.getFileStatus(jpath).isDirectory())
+
+
 def current_location(spark: SparkSession, path: str) -> str | None:
     """Folder holding the rows of table ``path``: its newest committed version,
-    the folder itself for a plain Parquet table, or None if there is no table."""
+    the folder itself for a plain Parquet table, or None if there is no table.
+
+    A version without a commit marker, left by a stopped replacement, doesn't count."""
     fs, jpath, jvm = _fs(spark, path)
     if not fs.exists(jpath):
         return None
@@ -53,7 +61,11 @@ def current_location(spark: SparkSession, path: str) -> str | None:
     if fs.exists(commits):
         names = sorted(str(s.getPath().getName()) for s in fs.listStatus(commits))
         if names:
-            return f"{path.rstrip('/')}/v={names[-1]}"
+            return f"{path.rstrip('/')}/{VERSIONS}/{names[-1]}"
+    if fs.getFileStatus(jpath).isDirectory():
+        names = [str(s.getPath().getName()) for s in fs.listStatus(jpath)]
+        if VERSIONS in names and all(n.startswith(("_", ".")) for n in names):
+            return None
     return path
 
 
@@ -115,7 +127,7 @@ def replace_table(df: DataFrame, path: str) -> str:
     """
     spark = df.sparkSession
     version = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-    folder = f"{path.rstrip('/')}/v={version}"
+    folder = f"{path.rstrip('/')}/{VERSIONS}/{version}"
     df.write.mode("error").parquet(folder)
     fs, jpath, jvm = _fs(spark, path)
     marker = jvm.org.apache.hadoop.fs.Path(jvm.org.apache.hadoop.fs.Path(jpath, COMMITS), version)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from sectorflow.session import ensure_checkpoint_dir
 from sectorflow.sources.raw import Tables
-from sectorflow.sources.store import replace_table
+from sectorflow.sources.store import exists, is_folder, replace_table
 from sectorflow.streaming import ingest, pages, refresh
 
 
@@ -25,14 +25,15 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{base}/streams/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def feed_source(root: str, name: str) -> tuple[str, str]:
-    """Stream source of a landed table: the data folder and a filter on the table's file name."""
-    return root, f"{name}.parquet"
+def feed_source(spark: SparkSession, root: str, name: str) -> tuple[str, str]:
+    """Folder and file-name filter that stream a landed table, stored as one file or as a folder of part files."""
+    path = f"{root.rstrip('/')}/{name}.parquet"
+    return (path, "*.parquet") if is_folder(spark, path) else (root, f"{name}.parquet")
 
 
 def stream_caps_ingest_job(spark: SparkSession, root: str) -> DataFrame:
     run = run_folder(spark, "caps_ingest")
-    folder, files = feed_source(root, "stock_caps")
+    folder, files = feed_source(spark, root, "stock_caps")
     ingest.run_feed_ingest(spark, folder, "stock_caps", f"{run}/store", f"{run}/checkpoint",
                            file_filter=files)
     return ingest.read_clean(spark, f"{run}/store").select(
@@ -41,7 +42,7 @@ def stream_caps_ingest_job(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_quotes_ingest_job(spark: SparkSession, root: str) -> DataFrame:
     run = run_folder(spark, "quotes_ingest")
-    folder, files = feed_source(root, "stock_quotes")
+    folder, files = feed_source(spark, root, "stock_quotes")
     ingest.run_feed_ingest(spark, folder, "stock_quotes", f"{run}/store", f"{run}/checkpoint",
                            file_filter=files)
     return ingest.read_clean(spark, f"{run}/store").select(
@@ -53,11 +54,10 @@ def stream_sector_daily_refresh_job(spark: SparkSession, root: str) -> DataFrame
     t = Tables(spark, root)
     series_path = f"{run}/sector_series"
     replace_table(t.sector_series, series_path)
-    folder, files = feed_source(root, "stock_caps")
+    folder, files = feed_source(spark, root, "stock_caps")
     refresh.run_stream_refresh(spark, folder, f"{run}/store", series_path, t.members, t.listings,
                                f"{run}/checkpoint", file_filter=files)
     log = f"{run}/store/appended"
-    from sectorflow.sources.store import exists
     if not exists(spark, log):
         schema = "bk_code string, bk_name string, trade_date date, total_mv decimal(18,2), pct_chg decimal(18,2)"
         return spark.createDataFrame([], schema)
@@ -66,6 +66,6 @@ def stream_sector_daily_refresh_job(spark: SparkSession, root: str) -> DataFrame
 
 def stream_member_pages_extract_job(spark: SparkSession, root: str) -> DataFrame:
     run = run_folder(spark, "member_pages")
-    folder, files = feed_source(root, "member_pages")
+    folder, files = feed_source(spark, root, "member_pages")
     pages.run_page_extract(spark, folder, f"{run}/store", f"{run}/checkpoint", file_filter=files)
     return spark.read.schema(pages.RECORD).parquet(f"{run}/store/records")
