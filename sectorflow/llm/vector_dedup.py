@@ -30,6 +30,8 @@ CANDIDATES, NEIGHBOURS, ALPHA = 48, 16, 1.2
 MEDOIDS, AUDITED, LEAST_RECALL = 16, 64, 0.97
 SLACK = 0.05  # below the threshold, similarity that a search still spreads over
 BLOCK = 256
+SEARCHES = 32  # run side by side; each may reach every vector of a dense shard
+MOST_NEIGHBOURS = 48  # of a vector in the united graph
 
 
 def _unit(column) -> np.ndarray:
@@ -68,8 +70,8 @@ def range_search(x: np.ndarray, lists: list[np.ndarray], queries: np.ndarray, le
     for k, group in enumerate(np.array_split(np.arange(len(x)), len(medoids))):
         medoids[k] = group[np.argmax(x[group] @ x[group].mean(0))]
     out = []
-    for at in range(0, len(queries), BLOCK):
-        q = queries[at:at + BLOCK]
+    for at in range(0, len(queries), SEARCHES):
+        q = queries[at:at + SEARCHES]
         now = medoids[np.argmax(x[q] @ x[medoids].T, axis=1)]
         while True:  # greedy steps to the neighbour nearest to the query
             similar = np.einsum("bwd,bd->bw", x[table[now]], x[q])
@@ -146,7 +148,7 @@ def _search(least: float):
             for others in shard.column("others").to_pylist():
                 others = np.array(others or [], np.int64)
                 at = order[np.minimum(np.searchsorted(ids[order], others), len(ids) - 1)]
-                lists.append(at[ids[at] == others])  # those that are in this shard
+                lists.append(np.sort(at[ids[at] == others])[:MOST_NEIGHBOURS])  # those that are in this shard
             home = np.flatnonzero(shard.column("home").to_numpy())
             query, other = audited_search(_unit(shard.column("vector")), lists, home, least)
             links = np.bincount(query, copies[other], len(ids)).astype(np.int64)
