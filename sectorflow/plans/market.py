@@ -48,6 +48,21 @@ def sector_market_cap(members: DataFrame, listings: DataFrame, stock_caps: DataF
             .select("bk_code", "bk_name", "trade_date", "total_mv"))
 
 
+def sector_turnover_share(members: DataFrame, listings: DataFrame, stock_caps: DataFrame,
+                          start: dt.date | str = DEFAULT_START) -> DataFrame:
+    """Each sector's share of the whole market's cap per day, which shows money rotating between sectors.
+
+    The market counts every listed security once, whether or not a sector holds it.
+    """
+    sectors = sector_market_cap(members, listings, stock_caps, start)
+    securities = listed_securities(listings).select(F.lit("market").alias("bk_code"), "ts_code").distinct()
+    market = sector_caps(member_caps(securities, latest_caps(stock_caps), start)).select(
+        "trade_date", F.col("total_mv").alias("market_mv"))
+    share = F.when(F.col("market_mv") != 0, F.col("total_mv").cast("double") / F.col("market_mv").cast("double"))
+    return (sectors.join(market, "trade_date")
+            .select("bk_code", "trade_date", "total_mv", "market_mv", share.alias("share")))
+
+
 def sector_cap_change(members: DataFrame, listings: DataFrame, stock_caps: DataFrame,
                       start: dt.date | str = DEFAULT_START) -> DataFrame:
     """Each sector day numbered from 1 and paired with the previous observed day."""
@@ -292,6 +307,11 @@ def sector_market_cap_job(spark: SparkSession, root: str) -> DataFrame:
     return sector_market_cap(t.members, t.listings, t.stock_caps)
 
 
+def sector_turnover_share_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return sector_turnover_share(t.members, t.listings, t.stock_caps)
+
+
 def sector_cap_change_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return sector_cap_change(t.members, t.listings, t.stock_caps)
