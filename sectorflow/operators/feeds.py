@@ -8,12 +8,22 @@ delivered many times never gathers its raw rows in one task.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sectorflow.functions.columns import clean_code, is_ts_code, parse_day, strip
 
 
+def landed_since(raw: DataFrame, start: dt.date | None) -> DataFrame:
+    """Feed rows of ``start`` or later, by the delivered text, so that the scan skips older data.
+
+    Only eight-digit days are readable, and those sort as text; the caller still compares the parsed day.
+    """
+    return raw if start is None else raw.where(F.col("trade_date") >= start.isoformat().replace("-", ""))
+
+
 def _keyed(raw: DataFrame, *values: str) -> DataFrame:
     return raw.select(
         clean_code("ts_code").alias("ts_code"),
@@ -22,22 +32,22 @@ def _keyed(raw: DataFrame, *values: str) -> DataFrame:
     )
 
 
-def latest_caps(stock_caps: DataFrame) -> DataFrame:
+def latest_caps(stock_caps: DataFrame, start: dt.date | None = None) -> DataFrame:
     """Caps rows with a readable day, one per (ts_code, trade_date): the latest delivery.
 
     Codes are only cleaned here, not validated; callers that join on listed
     securities drop unknown codes through the join.
     """
-    rows = _keyed(stock_caps, "total_mv", "ingested_at").where(F.col("trade_date").isNotNull())
+    rows = _keyed(landed_since(stock_caps, start), "total_mv", "ingested_at").where(F.col("trade_date").isNotNull())
     return (rows.groupBy("ts_code", "trade_date")
             .agg(F.max(F.struct("ingested_at", "total_mv")).alias("w"),
                  F.count(F.lit(1)).cast("int").alias("n_deliveries"))
             .select("ts_code", "trade_date", "w.total_mv", "w.ingested_at", "n_deliveries"))
 
 
-def latest_quotes(stock_quotes: DataFrame) -> DataFrame:
+def latest_quotes(stock_quotes: DataFrame, start: dt.date | None = None) -> DataFrame:
     """Quote rows with a readable day, one per (ts_code, trade_date): the latest delivery."""
-    rows = _keyed(stock_quotes, "close", "pct_chg", "ingested_at").where(F.col("trade_date").isNotNull())
+    rows = _keyed(landed_since(stock_quotes, start), "close", "pct_chg", "ingested_at").where(F.col("trade_date").isNotNull())
     return (rows.groupBy("ts_code", "trade_date")
             .agg(F.max(F.struct("ingested_at", "close", "pct_chg")).alias("w"),
                  F.count(F.lit(1)).cast("int").alias("n_deliveries"))
@@ -102,8 +112,7 @@ def conform_index(index_quotes: DataFrame) -> tuple[DataFrame, DataFrame]:
 def index_series(index_quotes: DataFrame, index_code: str) -> DataFrame:
     """One index's daily rows (trade_date, close, pct_chg), exact repeats once.
 
-    The filter on the raw code column is pushed to the scan; the cleaned
-    comparison keeps padded or lower-case codes.
+    Codes are compared cleaned, which keeps padded or lower-case ones.
     """
     clean, _ = conform_index(index_quotes)
     return clean.where(F.col("ts_code") == index_code.strip().upper()).drop("ts_code")

@@ -33,18 +33,19 @@ def as_date(value: dt.date | str) -> dt.date:
 
 
 def member_caps(listed: DataFrame, caps: DataFrame, start: dt.date | str,
-                inclusive: bool = True) -> DataFrame:
+                inclusive: bool = True, *others: str) -> DataFrame:
     """(bk_code, ts_code, trade_date, total_mv) with each cap rescaled and rounded.
 
-    ``listed`` has (bk_code, ts_code); ``caps`` is one row per security and day.
+    ``listed`` has (bk_code, ts_code); ``caps`` is one row per security and day,
+    of which the columns ``others`` are kept too.
     """
     start = as_date(start)
     day = F.col("trade_date")
     caps = caps.where(day >= F.lit(start) if inclusive else day > F.lit(start))
     # Rescale once per security and day, before the join fans each row out to its sectors.
-    scaled = caps.select("ts_code", "trade_date", cap_in_100m("total_mv").alias("total_mv"))
+    scaled = caps.select("ts_code", "trade_date", cap_in_100m("total_mv").alias("total_mv"), *others)
     return (scaled.join(listed.select("bk_code", "ts_code"), "ts_code")
-            .select("bk_code", "ts_code", "trade_date", "total_mv"))
+            .select("bk_code", "ts_code", "trade_date", "total_mv", *others))
 
 
 def sector_caps(member_caps_df: DataFrame) -> DataFrame:
@@ -70,7 +71,7 @@ def sector_daily_series(members: DataFrame, listings: DataFrame, stock_caps: Dat
     day on or after ``start`` only serves as the base of the next change.
     """
     listed = listed_members_of(members, listings)
-    days = sector_caps(member_caps(listed, latest_caps(stock_caps), start))
+    days = sector_caps(member_caps(listed, latest_caps(stock_caps, as_date(start)), start))
     names = sector_names(members)
     paired = with_previous_day(days).where(F.col("last_date").isNotNull())
     return (paired.join(names, "bk_code")

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sectorflow.functions.columns import CAP, cap_in_100m, clean_code, format_day, parse_day, pct_change
-from sectorflow.operators.feeds import latest_caps, listed_securities
+from sectorflow.operators.feeds import landed_since, latest_caps, listed_securities
 from sectorflow.operators.market import (
     DEFAULT_START, as_date, member_caps, sector_caps, sector_daily_series, with_previous_day)
 from sectorflow.operators.membership import (
@@ -37,7 +37,7 @@ def member_daily_caps(members: DataFrame, listings: DataFrame, stock_caps: DataF
                       start: dt.date | str = DEFAULT_START) -> DataFrame:
     """Each listed member security's cap per day on or after ``start``, in 100 million yuan."""
     listed = listed_members_of(members, listings)
-    return member_caps(listed, latest_caps(stock_caps), start)
+    return member_caps(listed, latest_caps(stock_caps, as_date(start)), start)
 
 
 def sector_market_cap(members: DataFrame, listings: DataFrame, stock_caps: DataFrame,
@@ -56,7 +56,7 @@ def sector_turnover_share(members: DataFrame, listings: DataFrame, stock_caps: D
     """
     sectors = sector_market_cap(members, listings, stock_caps, start)
     securities = listed_securities(listings).select(F.lit("market").alias("bk_code"), "ts_code").distinct()
-    market = sector_caps(member_caps(securities, latest_caps(stock_caps), start)).select(
+    market = sector_caps(member_caps(securities, latest_caps(stock_caps, as_date(start)), start)).select(
         "trade_date", F.col("total_mv").alias("market_mv"))
     share = F.when(F.col("market_mv") != 0, F.col("total_mv").cast("double") / F.col("market_mv").cast("double"))
     return (sectors.join(market, "trade_date")
@@ -123,7 +123,7 @@ def sector_daily_refresh(sector_series: DataFrame, members: DataFrame, listings:
     last = (sector_last_date(sector_series).where(F.col("last_date").isNotNull())
             .select("bk_code", F.col("last_date").alias("resume_from")))
     listed = listed_members_of(members, listings).join(last, "bk_code")
-    caps = latest_caps(stock_caps)
+    caps = latest_caps(stock_caps, min_start)
     if min_start is not None:
         caps = caps.where(F.col("trade_date") >= F.lit(min_start))
     if through is not None:
@@ -180,7 +180,7 @@ def sector_daily_point_in_time(members: DataFrame, listings: DataFrame, stock_ca
     rows = member_rows(members).where(F.col("update_date").isNotNull())
     per_snapshot = (rows.groupBy("bk_code", "update_date")
                     .agg(F.min("bk_name").alias("bk_name")))
-    caps = latest_caps(stock_caps).where(F.col("trade_date") >= F.lit(start))
+    caps = latest_caps(stock_caps, start).where(F.col("trade_date") >= F.lit(start))
     bounds = caps.agg(F.max("trade_date").alias("hi")).first()
     if bounds is None or bounds["hi"] is None:
         last_day = start
@@ -274,7 +274,7 @@ def sector_cap_coverage(members: DataFrame, listings: DataFrame, stock_caps: Dat
     """
     start = as_date(start)
     listed = listed_members_of(members, listings).select("bk_code", "ts_code")
-    raw_days = (stock_caps.select(parse_day("trade_date").alias("trade_date"))
+    raw_days = (landed_since(stock_caps, start).select(parse_day("trade_date").alias("trade_date"))
                 .where(F.col("trade_date") >= F.lit(start)).distinct())
     span = raw_days.agg(F.min("trade_date").alias("lo"), F.max("trade_date").alias("hi")).first()
     n_listed = listed.groupBy("bk_code").agg(F.count(F.lit(1)).cast("int").alias("n_listed"))
@@ -284,7 +284,7 @@ def sector_cap_coverage(members: DataFrame, listings: DataFrame, stock_caps: Dat
     grid = (n_listed.select("bk_code", "n_listed",
                             F.explode(F.sequence(F.lit(span["lo"]), F.lit(span["hi"]))).alias("trade_date"))
             .join(raw_days, "trade_date", "left_semi"))
-    caps = latest_caps(stock_caps).where(F.col("trade_date") >= F.lit(start))
+    caps = latest_caps(stock_caps, start).where(F.col("trade_date") >= F.lit(start))
     counts = (caps.join(listed, "ts_code")
               .groupBy("bk_code", "trade_date")
               .agg(F.count(F.lit(1)).cast("int").alias("n_with_row"),

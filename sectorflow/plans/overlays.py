@@ -50,7 +50,7 @@ def stock_sector_overlay(stock_quotes: DataFrame, members: DataFrame, sector_ser
     cutoff = one_year_before(as_of_date(as_of))
     pairs = (latest_snapshot_rows(member_rows(members))
              .select("bk_code", "stock_code").distinct())
-    quotes = (latest_quotes(stock_quotes).where(F.col("trade_date") > F.lit(cutoff))
+    quotes = (latest_quotes(stock_quotes, cutoff).where(F.col("trade_date") > F.lit(cutoff))
               .select("ts_code", "trade_date", "close",
                       F.expr("substring(ts_code, 1, length(ts_code) - 3)").alias("stock_code")))
     stored = _stored_days(sector_series, cutoff)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from sectorflow.functions.columns import CAP, cap_in_100m, pct_change, weight
 from sectorflow.operators.feeds import index_series, latest_caps, latest_quotes
-from sectorflow.operators.market import DEFAULT_START, member_caps, sector_caps, sector_daily_series
+from sectorflow.operators.market import DEFAULT_START, as_date, member_caps, sector_caps, sector_daily_series
 from sectorflow.operators.membership import listed_members_of, sector_names
 from sectorflow.sources.raw import Tables
 
@@ -44,7 +44,7 @@ def member_weights(members: DataFrame, listings: DataFrame, stock_caps: DataFram
                    start: dt.date | str = DEFAULT_EXCLUSIVE_START) -> DataFrame:
     """Each listed member security's share of its sector's same-day cap (days > start)."""
     listed = listed_members_of(members, listings)
-    return _weights(listed, latest_caps(stock_caps), start, sector_names(members))
+    return _weights(listed, latest_caps(stock_caps, as_date(start)), start, sector_names(members))
 
 
 def sector_weighted_return(members: DataFrame, listings: DataFrame, stock_caps: DataFrame,
@@ -52,7 +52,7 @@ def sector_weighted_return(members: DataFrame, listings: DataFrame, stock_caps:
                            start: dt.date | str = DEFAULT_EXCLUSIVE_START) -> DataFrame:
     """Same-day cap-weighted sum of member returns per sector and day (first day included)."""
     weights = member_weights(members, listings, stock_caps, start)
-    quotes = latest_quotes(stock_quotes).select("ts_code", "trade_date", "pct_chg")
+    quotes = latest_quotes(stock_quotes, as_date(start)).select("ts_code", "trade_date", "pct_chg")
     return (weights.join(quotes, ["ts_code", "trade_date"])
             .groupBy("bk_code", "trade_date")
             .agg(F.round(F.sum(F.col("pct_chg") * F.col("weight")), 2).cast(CAP).alias("pct_chg"))
@@ -76,20 +76,21 @@ def sector_return_comparison(members: DataFrame, listings: DataFrame, stock_caps
                              index: str = MAIN_INDEX) -> DataFrame:
     """Weighted member return, cap-change return and index return side by side.
 
-    One pass over the member rows: the quotes are left-joined with a match
-    marker, so the sector total cap, the weighted sum and the number of
-    quoted members come from one aggregate.  The previous-day lookup runs
+    Quotes are left-joined to the caps with a match marker while there is one
+    row per security and day, before each row fans out to its sectors.  The
+    weighted sum and the number of quoted members then come from one
+    aggregate.  The previous-day lookup runs
     before dropping days without quotes or without an index row, so such a
     day still serves as the base of the next change.
     """
     listed = listed_members_of(members, listings)
-    rows = member_caps(listed, latest_caps(stock_caps), start, inclusive=False)
-    totals = rows.groupBy("bk_code", "trade_date").agg(F.sum("total_mv").cast(CAP).alias("bk_mv"))
-    quotes = (latest_quotes(stock_quotes)
+    caps = latest_caps(stock_caps, as_date(start))
+    totals = sector_caps(member_caps(listed, caps, start, inclusive=False)).withColumnRenamed("total_mv", "bk_mv")
+    quotes = (latest_quotes(stock_quotes, as_date(start))
               .select("ts_code", "trade_date", "pct_chg", F.lit(1).alias("quoted")))
+    rows = member_caps(listed, caps.join(quotes, ["ts_code", "trade_date"], "left"), start, False, "pct_chg", "quoted")
     weighted = (rows.join(totals, ["bk_code", "trade_date"])
                 .withColumn("weight", weight("total_mv", "bk_mv"))
-                .join(quotes, ["ts_code", "trade_date"], "left")
                 .groupBy("bk_code", "trade_date")
                 .agg(F.first("bk_mv").alias("total_mv"),
                      F.sum(F.col("pct_chg") * F.col("weight")).alias("wsum"),
