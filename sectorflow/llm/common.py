@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -36,6 +37,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def written(df: DataFrame) -> DataFrame:
+    """Like ``cut_lineage``, as a Parquet table, whose size the planner knows when it picks a join."""
+    path = f"{shared_folder(df.sparkSession)}/table-{uuid.uuid4()}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def fold(id_column: str, folds: int) -> Column:
     """Stable fold of a row: CRC-32 of its id as text, modulo ``folds``."""
     return F.crc32(F.col(id_column).cast("string")) % folds

@@ -18,7 +18,7 @@ from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sectorflow.llm.common import cut_lineage, read_table
+from sectorflow.llm.common import cut_lineage, read_table, written
 
 UNKNOWN = "unknown"
 # Usual notices by family; the unknown ones mention licences without granting one.
@@ -139,8 +139,9 @@ def licence_paragraphs(documents: DataFrame, model: LicenceModel | None = None)
     lines, keys = paragraphs(documents), ["doc_id", "paragraph"]
     total = sum((F.exp(F.col(f"s{k}") - F.greatest(*[F.col(f"s{j}") for j in range(len(FAMILIES))])) for k in range(len(FAMILIES))), F.lit(0.0))
     best = F.greatest(*[F.struct(F.col(f"s{k}").alias("s"), F.lit(k).alias("label")) for k in range(len(FAMILIES))])
-    found = cut_lineage(model.scores(lines, keys).select(*keys, best["label"].alias("label"), (1 / total).alias("probability"))
-                        .where(F.col("label") != FAMILIES.index(UNKNOWN)))
+    found = written(model.scores(lines, keys).select(*keys, best["label"].alias("label"), (1 / total).alias("probability"))
+                    .where(F.col("label") != FAMILIES.index(UNKNOWN)))
+    # Few paragraphs are found, so the planner can mostly send them to the texts instead of shuffling all texts.
     texts = found.join(lines, keys).withColumn("grams", grams(F.col("words")))
     notices = _notices(documents.sparkSession).select("label", grams(F.col("words")).alias("known"))
     shared = F.size(F.array_intersect("grams", "known")) / F.least(F.size("grams"), F.size("known"))
