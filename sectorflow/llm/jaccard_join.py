@@ -2,8 +2,9 @@
 
 Texts become sets of hashed word shingles.  Equal sets collapse to one.  Each
 remaining set is cut by hash range into so many parts that two similar sets
-must agree in at least one part; sets that agree in a part form a cluster, and
-no similar pair spans two clusters.
+must agree in some; each set leaves out as many of its most frequent parts as it
+can spare.  Sets that agree in a part form a cluster, and no similar pair spans
+two clusters.
 
 Within a cluster, a signature tree finds the links.  A node holds the OR of its
 sets' token bitmaps and the range of their sizes.  The tree is traversed
@@ -20,10 +21,10 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sectorflow.llm.common import batch_slices, cut_lineage, distinct, hashed_words, mix, read_table
+from sectorflow.llm.common import batch_slices, distinct, hashed_words, mix, read_table, written
 from sectorflow.llm.components import connected_components
 
 WORDS = 3
@@ -32,6 +33,9 @@ BITMAP_WORDS = 32  # of 64 bits
 LEAF = 32
 FAN_OUT = 8
 TILE_SHINGLES = 6_000_000
+LEAST_PARTS = 64  # so many that short texts hardly ever fall into too few
+CLASS_BITS = 9
+SIGNATURES = "array<struct<size_class: int, spare: int, hashes: array<long>>>"
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -55,46 +59,53 @@ def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
 
 @lru_cache(maxsize=4)
 def _size_classes(percent: int) -> np.ndarray:
-    """Smallest sizes of the classes; similar sets lie in the same class or in neighbours."""
+    """Smallest sizes of the classes; similar sets lie in the same class or in neighbours, most in the same."""
     bounds = [1]
     while bounds[-1] < 1 << 40:
-        bounds.append(bounds[-1] * 100 // percent + 1)
+        bounds.append(bounds[-1] * 100**2 // percent**2 + 1)
     return np.array(bounds)
 
 
-def part_signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """One hash per part of a set; two sets of at least ``percent`` similarity share one.
+def part_signatures(shingles: np.ndarray, percent: int) -> list[tuple[int, int, np.ndarray]]:
+    """Hashes of a set's parts, as (size class, spare, hashes); a similar set has more than ``spare`` of them too.
 
-    Sets of similarity p differ in at most (1 - p) / (1 + p) of their summed
-    sizes, so one part more than that agrees.  The number of parts depends on
-    the size class, and a set is cut for its own class and the next one.
+    A set of n shingles and one of similarity p differ in at most n (1 - p) / p
+    shingles, and all parts beyond that number agree.  The number of parts
+    depends on the size class; a set is cut for its own class, and for the next
+    one if similar sets reach it.  A hash ends with its class.
     """
     bounds, out = _size_classes(percent), []
-    own = int(np.searchsorted(bounds, len(shingles), "right")) - 1
-    for group in (own, own + 1):
-        most = 2 * int(bounds[group + 1] - 1) * (100 - percent) // (100 + percent)  # shingles that may differ
-        parts = most + 1 + (most + 1) // 12
+    own, last = (int(np.searchsorted(bounds, n, "right")) - 1 for n in (len(shingles), len(shingles) * 100 // percent))
+    differ = len(shingles) * (100 - percent) // percent
+    for group in range(own, last + 1):
+        parts = max(LEAST_PARTS, int(bounds[group + 1]) * (100 - percent) * 5 // (percent * 4))
         part = (((shingles >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)).astype(np.int64)
         starts = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
         sums = np.zeros(parts, np.uint64)
         sums[part[starts]] = np.add.reduceat(shingles, starts)
-        # Differences can't reach all of more than ``most`` parts with shingles; then empty parts needn't count.
-        used = part[starts] if len(starts) > most else np.arange(parts)
-        out.append(mix(mix(used.astype(np.uint64) * np.uint64(1 << 10) + np.uint64(group + 1)) + sums[used]))
-    return np.concatenate(out).view(np.int64)
+        # Where differences may reach all parts that hold shingles, the empty ones count too, and none is spare.
+        used = part[starts] if len(starts) > differ else np.arange(parts)
+        hashes = mix(mix(used.astype(np.uint64)) + sums[used]) << np.uint64(CLASS_BITS) | np.uint64(group)
+        out.append((group, max(len(starts) - differ - 1, 0), hashes.view(np.int64)))
+    return out
 
 
 def _describe(words: int, percent: int):
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batch_slices(batches, "text"):
             sets = list(shingle_sets(batch.column("text"), words))
-            signatures = [part_signatures(s, percent) if len(s) else np.zeros(0, np.int64) for s in sets]
+            cuts = [part_signatures(s, percent) if len(s) else [] for s in sets]
+            flat = [cut for found in cuts for cut in found]
+            hashes = np.concatenate([np.zeros(0, np.int64), *[h for _, _, h in flat]])
             keys = np.array([(s.sum(dtype=np.uint64), mix(s + np.uint64(1)).sum(dtype=np.uint64)) for s in sets], np.uint64).view(np.int64)
-            offsets = np.cumsum([0, *map(len, signatures)]).astype(np.int32)
+            signatures = pa.StructArray.from_arrays([
+                pa.array([c for c, _, _ in flat], pa.int32()), pa.array([n for _, n, _ in flat], pa.int32()),
+                pa.ListArray.from_arrays(np.cumsum([0, *[len(h) for _, _, h in flat]]).astype(np.int32), pa.array(hashes))],
+                ["size_class", "spare", "hashes"])
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch.column("doc_id"), "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
                 "key_a": keys[:, 0], "key_b": keys[:, 1],
-                "signatures": pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(signatures)))})
+                "signatures": pa.ListArray.from_arrays(np.cumsum([0, *map(len, cuts)]).astype(np.int32), signatures)})
     return describe
 
 
@@ -218,6 +229,25 @@ def _shingles(words: int):
     return F.arrow_udf(shingles, "binary")
 
 
+def _neighbours(sets: DataFrame) -> DataFrame:
+    """Links (a, b) that connect all similar sets, found by equal parts.
+
+    Similar sets agree in more parts than either can spare, so each set leaves
+    out its spare number of parts, the most frequent first.  The rarest part that
+    both have stays, and passages that many texts share don't connect them.
+    """
+    cuts = sets.select("doc_id", F.explode("signatures").alias("s"))
+    parts = cuts.select("doc_id", F.explode("s.hashes").alias("signature"))
+    shared = parts.groupBy("signature").agg(F.count("*").alias("n")).where("n > 1")
+    size_class = F.col("signature").bitwiseAND((1 << CLASS_BITS) - 1).cast("int").alias("size_class")
+    place = F.row_number().over(Window.partitionBy("doc_id", "size_class").orderBy(F.desc("n"), "signature"))
+    placed = parts.join(shared, "signature").select("doc_id", "signature", "n", size_class).withColumn("place", place)
+    kept = written(placed.join(cuts.select("doc_id", "s.size_class", "s.spare"), ["doc_id", "size_class"])
+                   .where("place > spare").select("doc_id", "signature"))
+    leads = kept.groupBy("signature").agg(F.min("doc_id").alias("lead"))
+    return kept.join(leads, "signature").where("doc_id <> lead").select(F.col("doc_id").alias("a"), F.col("lead").alias("b"))
+
+
 def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80, tile_shingles: int = TILE_SHINGLES) -> DataFrame:
     """Groups of documents whose shingle sets are similar: doc_id, n_shingles, component_id.
 
@@ -228,25 +258,23 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80, t
     words is one shingle; null texts and texts without words link with nothing.
     """
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    sets = cut_lineage(texts.mapInArrow(_describe(words, percent), "doc_id long, n_shingles long, key_a long, key_b long, signatures array<long>"))
+    sets = written(texts.mapInArrow(_describe(words, percent), f"doc_id long, n_shingles long, key_a long, key_b long, signatures {SIGNATURES}"))
     keys = ["n_shingles", "key_a", "key_b"]
-    equal = sets.where("n_shingles > 0").groupBy(*keys).agg(F.min("doc_id").alias("set_id"))
-    same = sets.where("n_shingles > 0").select("doc_id", *keys).join(equal, keys).select("doc_id", "set_id")
-
-    parts = sets.join(equal.select(F.col("set_id").alias("doc_id")), "doc_id").select("doc_id", F.explode("signatures").alias("signature"))
-    shared = parts.groupBy("signature").agg(F.min("doc_id").alias("lead"), F.count("*").alias("n")).where("n > 1").drop("n")
-    near = parts.join(shared, "signature").where("doc_id <> lead").select(F.col("doc_id").alias("a"), F.col("lead").alias("b"))
-    clusters = cut_lineage(connected_components(near).withColumnsRenamed({"id": "doc_id", "component_id": "cluster"})
-                           .join(sets.select("doc_id", "n_shingles"), "doc_id"))
+    filled = sets.where("n_shingles > 0")
+    equal = filled.groupBy(*keys).agg(F.min("doc_id").alias("set_id"), F.count("*").alias("n")).where("n > 1")
+    same = written(filled.select("doc_id", *keys).join(equal, keys).where("doc_id <> set_id").select("doc_id", "set_id"))
+    near = _neighbours(filled.join(same, "doc_id", "left_anti"))
+    clusters = written(connected_components(near).withColumnsRenamed({"id": "doc_id", "component_id": "cluster"})
+                       .join(sets.select("doc_id", "n_shingles"), "doc_id"))
     tiles = clusters.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / tile_shingles).cast("int").alias("tiles"))
     tile, other = F.pmod(F.xxhash64("doc_id"), F.col("tiles")).cast("int"), F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
-    members = clusters.join(tiles, "cluster").select("doc_id", "cluster", "tiles", tile.alias("tile"))
+    members = written(clusters.join(tiles, "cluster").select("doc_id", "cluster", "tiles", tile.alias("tile")))
     group = ["cluster", "first", "second"]
     links = (texts.join(members, "doc_id").withColumn("shingles", _shingles(words)("text"))
              .select("doc_id", "cluster", "tile", "shingles", other.alias("other"))
              .select("doc_id", "cluster", "tile", "shingles", F.least("tile", "other").alias("first"), F.greatest("tile", "other").alias("second"))
              .repartition(*group).sortWithinPartitions(*group).mapInArrow(_join_tiles(words, percent), "a long, b long"))
-    linked = connected_components(links.union(same.where("doc_id <> set_id")))
+    linked = connected_components(links.union(same))
     return sets.select("doc_id", "n_shingles").join(linked.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 

@@ -67,6 +67,23 @@ def test_similar_documents(documents, rows, words, percent, tile):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(sets[i]), root[i]) for i in sets}
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_similar_sets_agree_in_more_parts_than_spare(percent):
+    rng = np.random.default_rng(percent)
+    for size in [*range(1, 40), 300, 2000] * 3:
+        a = rng.integers(0, 2**64, size, np.uint64)
+        differ = size * (100 - percent) // percent
+        fewer = rng.integers(0, size - size * percent // 100 + 1)
+        more = rng.integers(0, differ + 1)
+        b = np.concatenate([a[fewer:], rng.integers(0, 2**64, more, np.uint64)])
+        if len(b) and 100 * (size - fewer) >= percent * (size + more):
+            cuts = [{c: (spare, set(h.tolist())) for c, spare, h in jaccard_join.part_signatures(np.sort(s), percent)} for s in (a, b)]
+            common = cuts[0].keys() & cuts[1].keys()
+            assert common
+            for c in common:
+                assert len(cuts[0][c][1] & cuts[1][c][1]) > max(cuts[0][c][0], cuts[1][c][0])
+
+
 def test_mix_meets_targets(make_documents):
     rows = [(i, "w " * (i % 7 + 1), "abc"[i % 3] if i % 11 else None) for i in range(3000)] + [(9000, None, "a"), (9001, "", "z")]
     got = mixing.mix(make_documents(rows)).collect()
