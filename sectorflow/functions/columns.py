@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 WHITESPACE = " \t\n\r\f\u000b"
 
 # A security code: six digits, a dot, and the exchange (Shanghai, Shenzhen, Beijing).
-TS_CODE_PATTERN = r"^[0-9]{6}\.(SH|SZ|BJ)$"
+TS_CODE_PATTERN = r"^[0-9]{6}\.(SH|SZ|BJ)\z"
 # A sector code: BK and four digits.
-BK_CODE_PATTERN = r"^BK[0-9]{4}$"
+BK_CODE_PATTERN = r"^BK[0-9]{4}\z"
 # A stock code: exactly six digits.
-STOCK_CODE_PATTERN = r"^[0-9]{6}$"
+STOCK_CODE_PATTERN = r"^[0-9]{6}\z"
 # A day as delivered by the feeds.
-DAY_TEXT_PATTERN = r"^[0-9]{8}$"
+DAY_TEXT_PATTERN = r"^[0-9]{8}\z"
 
 # Sector type labels by kind: industry, concept, region.
 SECTOR_TYPE_LABELS = {"industry": "行业板块", "concept": "概念板块", "region": "地区板块"}

@@ -64,9 +64,8 @@ def run_daily_sector_update(spark: SparkSession, raw_root: str, store_root: str,
     append_snapshot(snapshot, members_path, on_conflict="skip")
 
     store = Tables(spark, store_root)
-    before = store.sector_series.select("bk_code", "trade_date").checkpoint(eager=True)
     rows = sector_daily_refresh(store.sector_series, store.members, t.listings, t.stock_caps,
-                                min_start=smallest_resume_day(store.sector_series))
+                                min_start=smallest_resume_day(store.sector_series)).checkpoint(eager=True)
     append_series(rows, series_path, on_conflict="skip")
 
     fresh = Tables(spark, store_root)
@@ -74,8 +73,7 @@ def run_daily_sector_update(spark: SparkSession, raw_root: str, store_root: str,
                   f"{store_root}/stock_sector_overlay")
     replace_table(overlays.index_sector_overlay(t.index_quotes, fresh.sector_series),
                   f"{store_root}/index_sector_overlay")
-    appended = fresh.sector_series.join(before, ["bk_code", "trade_date"], "left_anti")
-    return appended
+    return rows
 
 
 def daily_sector_update_job(spark: SparkSession, root: str) -> DataFrame:
