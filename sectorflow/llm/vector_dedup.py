@@ -1,14 +1,9 @@
-"""Near duplicates among embeddings, found on a robust-pruned neighbour graph.
-
-Equal vectors collapse to one.  The rest is dealt into overlapping shards around
-sampled pivots: each vector has a home shard and is a guest in the next nearest
-ones.  Every shard builds a neighbour graph whose lists are pruned so that a
-neighbour close to a nearer one is left out; the lists of a vector from all its
-shards are united.  Each vector is then searched from medoids of its home shard:
-greedy steps lead near it, and from there the search spreads while similarity
-stays within range.  A sample of searches is audited against a full scan, and a
-shard that misses too many is scanned instead.  Links are verified in double
-precision.
+"""Near duplicates among embeddings: every pair of vectors of a label is compared.
+
+Equal vectors collapse to one.  The rest of a label is cut into tiles, and each
+tile meets itself and every other one in a task of its own, so no link depends
+on where its ends lie.  A task multiplies the tiles block by block in single
+precision; pairs near the threshold are verified in double precision.
 """
 
 from __future__ import annotations
@@ -23,15 +18,9 @@ from pyspark.sql import functions as F
 from sectorflow.llm.common import cut_lineage, read_table, sorted_groups
 from sectorflow.llm.components import connected_components
 
-SHARD = 1000  # vectors for each pivot
-MOST_PIVOTS = 65_536  # sampled vectors that define the shards, sent to all tasks
-GUEST_SHARDS = 2
-CANDIDATES, NEIGHBOURS, ALPHA = 48, 16, 1.2
-MEDOIDS, AUDITED, LEAST_RECALL = 16, 64, 0.97
-SLACK = 0.05  # below the threshold, similarity that a search still spreads over
-BLOCK = 256
-SEARCHES = 32  # run side by side; each may reach every vector of a dense shard
-MOST_NEIGHBOURS = 48  # of a vector in the united graph
+TILE_NUMBERS = 1 << 22  # components of all vectors in a tile
+BLOCK = (512, 4096)  # rows and columns compared at once
+MARGIN = 1e-5  # more than single precision can be wrong by
 
 
 def _unit(column) -> np.ndarray:
@@ -41,158 +30,80 @@ def _unit(column) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def neighbour_graph(x: np.ndarray) -> list[np.ndarray]:
-    """Pruned neighbour lists: a candidate stays unless a nearer kept one is much closer to it."""
-    n, lists = len(x), []
-    k = min(CANDIDATES, n - 1)
-    for at in range(0, n if k else 0, BLOCK):
-        similar = x[at:at + BLOCK] @ x.T
-        similar[np.arange(len(similar)), np.arange(at, at + len(similar))] = -2
-        near = np.argpartition(-similar, k - 1, axis=1)[:, :k]
-        near = np.take_along_axis(near, np.argsort(-np.take_along_axis(similar, near, 1), axis=1), 1)
-        distance = 1 - np.take_along_axis(similar, near, 1)
-        between = 1 - np.einsum("bid,bjd->bij", x[near], x[near])
-        kept = np.zeros(near.shape, bool)
-        for j in range(k):
-            covered = (kept & (ALPHA * between[:, :, j] < distance[:, j:j + 1])).any(1)
-            kept[:, j] = ~covered & (kept.sum(1) < NEIGHBOURS)
-        lists += [row[keep] for row, keep in zip(near, kept)]
-    return lists or [np.zeros(0, np.int64)] * n
-
-
-def range_search(x: np.ndarray, lists: list[np.ndarray], queries: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (query, other) of similarity ``least`` or more that the graph leads to."""
-    width = max(map(len, lists), default=0) + 1
-    table = np.repeat(np.arange(len(x))[:, None], width, 1)  # filled up with the vector itself
-    for i, found in enumerate(lists):
-        table[i, :len(found)] = found
-    medoids = np.linspace(0, len(x) - 1, min(MEDOIDS, len(x))).astype(int)
-    for k, group in enumerate(np.array_split(np.arange(len(x)), len(medoids))):
-        medoids[k] = group[np.argmax(x[group] @ x[group].mean(0))]
-    out = []
-    for at in range(0, len(queries), SEARCHES):
-        q = queries[at:at + SEARCHES]
-        now = medoids[np.argmax(x[q] @ x[medoids].T, axis=1)]
-        while True:  # greedy steps to the neighbour nearest to the query
-            similar = np.einsum("bwd,bd->bw", x[table[now]], x[q])
-            best = table[now, np.argmax(similar, axis=1)]
-            better = np.einsum("bd,bd->b", x[best] - x[now], x[q]) > 1e-12
-            if not better.any():
-                break
-            now = np.where(better, best, now)
-        seen = frontier = np.arange(len(q)) * len(x) + now
-        while len(frontier):  # spread while in range
-            row, node = np.divmod(frontier, len(x))
-            reached = np.setdiff1d(np.repeat(row, width) * len(x) + table[node].ravel(), seen)
-            row, node = np.divmod(reached, len(x))
-            frontier = reached[np.einsum("bd,bd->b", x[q[row]], x[node]) >= least - SLACK]
-            seen = np.union1d(seen, frontier)
-        row, node = np.divmod(seen, len(x))
-        good = (np.einsum("bd,bd->b", x[q[row]], x[node]) >= least) & (q[row] != node)
-        out.append((q[row[good]], node[good]))
-    return tuple(np.concatenate(c) for c in zip(*out)) if out else (np.zeros(0, int),) * 2
-
-
-def full_scan(x: np.ndarray, queries: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """All pairs (query, other) of similarity ``least`` or more."""
-    out = [(np.zeros(0, int),) * 2]
-    for at in range(0, len(queries), BLOCK):
-        q = queries[at:at + BLOCK]
-        row, node = np.nonzero(x[q] @ x.T >= least)
-        out.append((q[row[q[row] != node]], node[q[row] != node]))
-    return tuple(np.concatenate(c) for c in zip(*out))
-
-
-def audited_search(x: np.ndarray, lists: list[np.ndarray], queries: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """``range_search``, or ``full_scan`` where a sample of the queries misses too many pairs."""
-    sample = queries[np.linspace(0, len(queries) - 1, min(AUDITED, len(queries))).astype(int)] if len(queries) else queries
-    if len(range_search(x, lists, sample, least)[0]) < LEAST_RECALL * len(full_scan(x, sample, least)[0]):
-        return full_scan(x, queries, least)
-    return range_search(x, lists, queries, least)
-
-
-def _shards(pivots: dict[int, np.ndarray]):
-    """Deal each vector to the shards of its label's nearest pivots, the first of which is its home."""
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
+def similar_pairs(x: np.ndarray, rows: range, columns: range, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All pairs (row, column) of similarity ``least`` or more, block by block; equal ranges give each pair once."""
+    single = x.astype(np.float32)
+    for i in range(rows.start, rows.stop, BLOCK[0]):
+        for j in range(columns.start, columns.stop, BLOCK[1]):
+            if rows == columns and j + BLOCK[1] <= i:
                 continue
-            x, labels = _unit(batch.column("vector")), batch.column("label").to_numpy()
-            for label in set(labels.tolist()):
-                rows = np.flatnonzero(labels == label)
-                centres = pivots.get(label, x[rows[:1]] * 0)
-                nearest = np.argsort(-(x[rows] @ centres.T), axis=1, kind="stable")[:, :1 + GUEST_SHARDS]
-                for k in range(nearest.shape[1]):
-                    yield pa.RecordBatch.from_pydict({
-                        "label": pa.array(labels[rows], pa.int64()), "shard": pa.array(nearest[:, k], pa.int64()),
-                        "home": pa.array([k == 0] * len(rows)), "set_id": batch.column("set_id").take(pa.array(rows)),
-                        "copies": batch.column("copies").take(pa.array(rows)), "vector": batch.column("vector").take(pa.array(rows))})
-    return deal
-
-
-def _build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for shard in sorted_groups(batches, ["label", "shard"]):
-        ids = shard.column("set_id").to_numpy()
-        lists = neighbour_graph(_unit(shard.column("vector")))
-        a, b = np.repeat(ids, [len(x) for x in lists]), ids[np.concatenate(lists).astype(int)]
-        yield pa.RecordBatch.from_pydict({"set_id": np.concatenate([a, b]), "other": np.concatenate([b, a])})
-
-
-def _search(least: float):
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in sorted_groups(batches, ["label", "shard"]):
-            ids, copies = shard.column("set_id").to_numpy(), shard.column("copies").to_numpy()
-            order = np.argsort(ids)
-            lists = []
-            for others in shard.column("others").to_pylist():
-                others = np.array(others or [], np.int64)
-                at = order[np.minimum(np.searchsorted(ids[order], others), len(ids) - 1)]
-                lists.append(np.sort(at[ids[at] == others])[:MOST_NEIGHBOURS])  # those that are in this shard
-            home = np.flatnonzero(shard.column("home").to_numpy())
-            query, other = audited_search(_unit(shard.column("vector")), lists, home, least)
-            links = np.bincount(query, copies[other], len(ids)).astype(np.int64)
-            root = ids.copy()  # the smallest id that links lead to within the shard
-            while True:
-                before = root.copy()
-                np.minimum.at(root, query, root[other])
-                np.minimum.at(root, other, root[query])
-                if (before == root).all():
-                    break
-            counted = np.zeros(len(ids), np.int64)
-            counted[home] = links[home]
-            yield pa.RecordBatch.from_pydict({"set_id": ids, "links": counted, "root": root})
-    return search
-
-
-def near_vectors(vectors: DataFrame, least: float = 0.93, shard: int = SHARD) -> DataFrame:
+            similar = single[i:min(i + BLOCK[0], rows.stop)] @ single[j:min(j + BLOCK[1], columns.stop)].T
+            a, b = np.nonzero(similar >= least - MARGIN)
+            close = np.flatnonzero(similar[a, b] < least + MARGIN)
+            a, b = a + i, b + j
+            good = a < b if rows == columns else np.ones(len(a), bool)
+            for at in range(0, len(close), BLOCK[1]):
+                k = close[at:at + BLOCK[1]]
+                good[k] &= np.einsum("nd,nd->n", x[a[k]], x[b[k]]) >= least
+            yield a[good], b[good]
+
+
+def _join_roots(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Give the ends of all pairs a common root."""
+    while True:
+        low, high = np.minimum(root[a], root[b]), np.maximum(root[a], root[b])
+        apart = low < high
+        if not apart.any():
+            return root
+        a, b = a[apart], b[apart]
+        np.minimum.at(root, high[apart], low[apart])
+        while (root[root] != root).any():
+            root = root[root]
+
+
+def _compare(least: float):
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tiles in sorted_groups(batches, ["label", "first", "second"]):
+            ids, copies = tiles.column("set_id").to_numpy(), tiles.column("copies").to_numpy()
+            n, first = len(ids), tiles.column("first")[0].as_py()
+            rows = columns = range(n)
+            if first != tiles.column("second")[0].as_py():  # rows are sorted by tile
+                cut = int(np.count_nonzero(tiles.column("tile").to_numpy() == first))
+                rows, columns = range(cut), range(cut, n)
+            links, root = np.zeros(n), np.arange(n)
+            for a, b in similar_pairs(_unit(tiles.column("vector")), rows, columns, least):
+                links += np.bincount(a, copies[b], n) + np.bincount(b, copies[a], n)
+                root = _join_roots(root, a, b)
+            linked = np.flatnonzero(links)
+            yield pa.RecordBatch.from_pydict({"set_id": ids[linked], "links": links[linked].astype(np.int64), "root": ids[root[linked]]})
+    return compare
+
+
+def near_vectors(vectors: DataFrame, least: float = 0.93, shard: int | None = None) -> DataFrame:
     """Links among vectors of equal label: vec_id, n_links, component_id.
 
     ``vectors`` has vec_id (unique, not null), embedding (arrays of one length)
     and label; other columns are ignored.  Two vectors link when their cosine is
     ``least`` or more.  component_id is the smallest vec_id reachable by links.
     Vectors that are null, zero, or hold null or non-finite components, and those
-    without a label, link with nothing.
+    without a label, link with nothing.  ``shard`` is about how many vectors a
+    tile holds; by default it follows from their length.
     """
     sound = F.forall("embedding", lambda v: v.isNotNull() & (F.abs(v) < float("inf")) & ~F.isnan(v)) & F.exists("embedding", lambda v: v != 0)
     usable = vectors.where(F.col("label").isNotNull() & F.coalesce(sound, F.lit(False))).select(
         "vec_id", F.col("label").cast("long").alias("label"), F.col("embedding").alias("vector"))
     sets = cut_lineage(usable.groupBy("label", "vector").agg(F.min("vec_id").alias("set_id"), F.count("*").alias("copies")))
-    pivots: dict[int, list] = {}
-    wanted = min(MOST_PIVOTS, sets.count() // shard)
-    for row in sets.orderBy(F.xxhash64("set_id"), "set_id").limit(wanted).select("label", "vector").collect():
-        pivots.setdefault(row["label"], []).append(row["vector"])
-    centres = {label: np.array(v) / np.linalg.norm(v, axis=1, keepdims=True) for label, v in pivots.items()}
-    keys = ["label", "shard"]
-    dealt = cut_lineage(sets.mapInArrow(_shards(centres), "label long, shard long, home boolean, set_id long, copies long, vector array<float>"))
-    lists = (dealt.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(_build, "set_id long, other long")
-             .groupBy("set_id").agg(F.collect_set("other").alias("others")))
-    found = cut_lineage(dealt.join(lists, "set_id", "left").repartition(*keys).sortWithinPartitions(*keys)
-                        .select(*keys, "home", "set_id", "copies", "vector", "others").mapInArrow(_search(least), "set_id long, links long, root long"))
+    size = F.lit(shard) if shard else F.greatest(F.lit(TILE_NUMBERS) / F.col("length"), F.lit(1))
+    tiles = sets.groupBy("label").agg(F.count("*").alias("n"), F.max(F.size("vector")).alias("length")).select("label", F.ceil(F.col("n") / size).alias("tiles"))
+    keys = ["label", "first", "second"]
+    met = (sets.join(tiles, "label").withColumn("tile", F.pmod(F.xxhash64("set_id"), "tiles"))
+           .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)))
+           .select("label", F.least("tile", "other").alias("first"), F.greatest("tile", "other").alias("second"), "tile", "set_id", "copies", "vector"))
+    found = cut_lineage(met.repartition(*keys).sortWithinPartitions(*keys, "tile").mapInArrow(_compare(least), "set_id long, links long, root long"))
     groups = connected_components(found.select(F.col("set_id").alias("a"), F.col("root").alias("b")))
     counts = found.groupBy("set_id").agg(F.sum("links").alias("links"))
-    per_set = (sets.join(counts, "set_id").join(groups.withColumnRenamed("id", "set_id"), "set_id", "left")
-               .select("label", "vector", (F.col("links") + F.col("copies") - 1).alias("n_links"), F.coalesce("component_id", "set_id").alias("component_id")))
+    per_set = (sets.join(counts, "set_id", "left").join(groups.withColumnRenamed("id", "set_id"), "set_id", "left")
+               .select("label", "vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component_id", "set_id").alias("component_id")))
     per_vector = usable.join(per_set, ["label", "vector"]).select("vec_id", "n_links", "component_id")
     return vectors.select("vec_id").join(per_vector, "vec_id", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))

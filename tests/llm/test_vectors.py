@@ -23,3 +23,13 @@ def test_links_match_all_pairs(spark):
     assert (found <= expected).all() and found.sum() >= 0.95 * expected.sum()
     assert all(got[i] == (0, i) for i, *_ in odd)
     assert near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).isEmpty()
+
+
+def test_large_group_of_near_copies_is_linked_whole(spark):
+    rng = np.random.default_rng(4)
+    x = (rng.normal(size=16) + 0.05 * rng.normal(size=(400, 16))).astype(np.float32)
+    got = near_vectors(spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(x)], "vec_id long, embedding array<float>, label int"), shard=20)
+    unit = x.astype(float) / np.linalg.norm(x.astype(float), axis=1, keepdims=True)
+    expected = (unit @ unit.T >= 0.93).sum(1) - 1
+    assert expected.min() > 300
+    assert {r.vec_id: (r.n_links, r.component_id) for r in got.collect()} == {i: (n, 0) for i, n in enumerate(expected.tolist())}
