@@ -2,11 +2,12 @@
 
 A multinomial logistic regression over word n-grams, made sparse by its penalty,
 learns the families from their usual notices, and an unknown class from
-paragraphs that name no licence and from sentences that merely mention one.  The
-unknown class is then calibrated on further paragraphs of the corpus.  A
-prediction counts as confirmed when the paragraph agrees with a notice of that
-family.  Everything runs as DataFrame operations: few n-grams carry weight, so
-joining them drops nearly all words of a corpus at once.
+paragraphs that neither name a licence nor agree with a notice, and from
+sentences that merely mention one.  The unknown class is then calibrated on
+further such paragraphs of the corpus.  A prediction counts as confirmed when the
+paragraph agrees with a notice of that family.  Everything runs as DataFrame
+operations: few n-grams carry weight, so joining them drops nearly all words of a
+corpus at once.
 """
 
 from __future__ import annotations
@@ -71,6 +72,18 @@ def _notices(spark: SparkSession) -> DataFrame:
             .select("doc_id.*", "words"))
 
 
+def _agreement(a: str, b: str) -> Column:
+    """Share of word runs in common, in relation to the shorter of two paragraphs."""
+    return F.size(F.array_intersect(a, b)) / F.least(F.size(a), F.size(b))
+
+
+def _without_notices(lines: DataFrame, notices: DataFrame) -> DataFrame:
+    """The paragraphs that agree with no notice of a family; those too short for a full run of words all stay."""
+    known = notices.where(F.col("label") != FAMILIES.index(UNKNOWN)).select(grams(F.col("words")).alias("known"))
+    agrees = (F.size("words") >= GRAMS) & (_agreement("grams", "known") >= AGREEMENT)
+    return lines.withColumn("grams", grams(F.col("words"))).join(F.broadcast(known), agrees, "left_anti").drop("grams")
+
+
 @dataclass(frozen=True)
 class LicenceModel:
     """Weights by n-gram, one per family, with the families' intercepts."""
@@ -103,9 +116,10 @@ def fit(documents: DataFrame, background: int = BACKGROUND_DOCUMENTS) -> Licence
     """Fit on the notices and on paragraphs of ``background`` texts, chosen by a hash of doc_id."""
     spark, unknown = documents.sparkSession, FAMILIES.index(UNKNOWN)
     sample = documents.select("doc_id", "text").orderBy(F.xxhash64("doc_id"), "doc_id").limit(background)
-    plain = cut_lineage(paragraphs(sample).where(~F.col("text").rlike("(?i)licen[cs]e|copyright|rights reserved")).select("doc_id", "paragraph", "words"))
-    learn = F.pmod(F.xxhash64(F.lit(1), "doc_id"), F.lit(2)) == 0
     notices = _notices(spark)
+    unnamed = paragraphs(sample).where(~F.col("text").rlike("(?i)licen[cs]e|copyright|rights reserved")).select("doc_id", "paragraph", "words")
+    plain = cut_lineage(_without_notices(unnamed, notices))
+    learn = F.pmod(F.xxhash64(F.lit(1), "doc_id"), F.lit(2)) == 0
     # A notice also counts in halves, so that a cut one is still known.
     half = F.ceil(F.size("words") / 2).cast("int")
     halves = F.array(F.col("words"), F.slice("words", 1, half), F.slice("words", half + 1, half))
@@ -144,9 +158,8 @@ def licence_paragraphs(documents: DataFrame, model: LicenceModel | None = None)
     # Few paragraphs are found, so the planner can mostly send them to the texts instead of shuffling all texts.
     texts = found.join(lines, keys).withColumn("grams", grams(F.col("words")))
     notices = _notices(documents.sparkSession).select("label", grams(F.col("words")).alias("known"))
-    shared = F.size(F.array_intersect("grams", "known")) / F.least(F.size("grams"), F.size("known"))
     names = F.array(*map(F.lit, FAMILIES))
-    return (texts.join(F.broadcast(notices), "label").groupBy(*keys, "label", "probability", "text").agg(F.max(shared).alias("agreement"))
+    return (texts.join(F.broadcast(notices), "label").groupBy(*keys, "label", "probability", "text").agg(F.max(_agreement("grams", "known")).alias("agreement"))
             .select(*keys, F.element_at(names, F.col("label") + 1).alias("family"), "probability", "agreement",
                     (F.col("agreement") >= AGREEMENT).alias("confirmed"), "text"))
 

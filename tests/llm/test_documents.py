@@ -157,6 +157,19 @@ def test_licence_families(make_documents):
     assert got == {(100, 1, "mit", True), (101, 0, "apache", True)}
 
 
+def test_common_licence_headers_are_no_background(make_documents):
+    # Made up for the test: a third of the texts begin with a usual header.
+    mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy\n"
+           "of this software and associated documentation files (the \"Software\"), to deal\nin the Software without restriction")
+    bsd = ("Redistribution and use in source and binary forms, with or without\n"
+           "modification, are permitted provided that the following conditions are met:\n1. Source code must retain this list of conditions")
+    rows = [(i, ([mit, bsd][i % 2] + "\n" if i % 3 == 0 else "") + f"some plain words about number {i}\nand a second line of them\nthe end") for i in range(120)]
+    rows += [(200, "plain words\nAll rights reserved."), (201, "No part of this publication may be reproduced without prior written permission of the publisher.")]
+    got = {(r.doc_id, r.paragraph): r.family for r in licenses.licence_paragraphs(make_documents(rows)).where("confirmed").collect()}
+    expected = {(i, k): ["mit", "bsd"][i % 2] for i in range(0, 120, 3) for k in (0, 1)}
+    assert got == expected | {(200, 1): "reserved", (201, 0): "reserved"}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert exact_dedup.exact_duplicates(none).isEmpty()
