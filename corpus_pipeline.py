@@ -16,9 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sectorflow.llm import exact_dedup, jaccard_join, mixing, packing, toxicity
-from sectorflow.llm.common import labelled_texts, read_table, shared_folder
+from sectorflow.llm.common import labelled_texts, read_table, shared_folder, written
 from sectorflow.llm.tokens import default_tokenizer
 
+MADE_IDS = 1 << 62  # ids of rows that came without one start here, so that given ids are smaller and stay
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a classifier fitted on the labelled ones doesn't find toxic; null texts stay."""
@@ -26,8 +28,27 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return docs.where(model.score(F.col("text")) < 0.5)
 
 
+def with_unique_ids(docs: DataFrame) -> DataFrame:
+    """The documents with a doc_id each that no other has.
+
+    Rows that repeat a doc_id with equal text become one.  Of the different texts
+    under one doc_id a single one keeps it; the others, and rows without doc_id,
+    get an id from MADE_IDS up that follows from their text.
+    """
+    unclear = written(docs.groupBy("doc_id").count().where("doc_id IS NULL OR count > 1").select(F.col("doc_id").alias("__id")))
+    matches = F.col("doc_id").eqNullSafe(F.col("__id"))
+    rows = written(docs.join(unclear, matches, "left_semi").groupBy("doc_id", F.sha2(exact_dedup.normalised(F.col("text")), 256).alias("__digest"))
+                   .agg(F.min(F.struct(*docs.columns)).alias("__row")))
+    owners = rows.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("__digest").alias("__owner"))
+    made = F.xxhash64("doc_id", "__digest").bitwiseAND(F.lit(MADE_IDS - 1)) + F.lit(MADE_IDS)
+    named = rows.join(owners, "doc_id", "left").withColumn("__id", F.when(F.col("__digest") == F.col("__owner"), F.col("doc_id")).otherwise(made))
+    fixed = written(named.select(*[F.col("__id").alias(c) if c == "doc_id" else F.col(f"__row.{c}").alias(c) for c in docs.columns]))
+    return docs.join(unclear, matches, "left_anti").unionByName(fixed)
+
+
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest doc_id of each group of equal texts."""
+    """The document with the smallest doc_id of each group of equal texts; from here on each doc_id is unique."""
+    docs = with_unique_ids(docs)
     kept = exact_dedup.exact_duplicates(docs).where("doc_id = keep_id").select("doc_id")
     return docs.join(kept, "doc_id", "left_semi")
 
