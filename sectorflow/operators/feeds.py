@@ -54,6 +54,26 @@ def latest_quotes(stock_quotes: DataFrame, start: dt.date | None = None) -> Data
             .select("ts_code", "trade_date", "w.close", "w.pct_chg", "w.ingested_at", "n_deliveries"))
 
 
+def latest_turnover(stock_turnover: DataFrame, start: dt.date | None = None) -> DataFrame:
+    """Traded amounts with a readable day, one per (ts_code, trade_date): the latest delivery."""
+    rows = _keyed(landed_since(stock_turnover, start), "amount", "ingested_at").where(F.col("trade_date").isNotNull())
+    return (rows.groupBy("ts_code", "trade_date").agg(F.max(F.struct("ingested_at", "amount")).alias("w"))
+            .select("ts_code", "trade_date", "w.amount"))
+
+
+def first_and_latest_caps(stock_caps: DataFrame, lag: dt.timedelta, start: dt.date | None = None) -> DataFrame:
+    """Each security day's cap as of ``lag`` after the day began (UTC) and as of now, from one aggregate.
+
+    Returns ts_code, trade_date, total_mv, first_mv and in_first (whether any delivery had arrived by then).
+    """
+    rows = _keyed(landed_since(stock_caps, start), "total_mv", "ingested_at").where(F.col("trade_date").isNotNull())
+    computed = F.unix_date("trade_date").cast("long") * 86_400_000_000 + lag // dt.timedelta(microseconds=1)
+    delivery = F.struct("ingested_at", "total_mv")
+    return (rows.groupBy("ts_code", "trade_date")
+            .agg(F.max(delivery).alias("w"), F.max(F.when(F.unix_micros("ingested_at") < computed, delivery)).alias("f"))
+            .select("ts_code", "trade_date", "w.total_mv", F.col("f.total_mv").alias("first_mv"), F.col("f").isNotNull().alias("in_first")))
+
+
 def split_valid(raw: DataFrame, *values: str) -> tuple[DataFrame, DataFrame]:
     """Split a landed feed into readable rows and quarantined rows with a reason."""
     rows = raw.select(

@@ -20,13 +20,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sectorflow.functions.columns import CAP, cap_in_100m, clean_code, format_day, parse_day, pct_change
-from sectorflow.operators.feeds import landed_since, latest_caps, listed_securities
+from sectorflow.operators.feeds import first_and_latest_caps, landed_since, latest_caps, listed_securities
 from sectorflow.operators.market import (
     DEFAULT_START, as_date, member_caps, sector_caps, sector_daily_series, with_previous_day)
 from sectorflow.operators.membership import (
-    listed_members_of, member_rows, sector_names, sector_snapshots)
+    listed_members_of, member_rows, member_spans, of_sectors, on_valid_days, sector_names, validity_spans)
 from sectorflow.sources.raw import Tables
-from sectorflow.sources.store import keyed_append, replace_table
+from sectorflow.sources.store import append_new_groups, keyed_append, replace_table
 
 SERIES_KEYS = ["bk_code", "trade_date"]
 
@@ -74,9 +74,12 @@ def sector_cap_change(members: DataFrame, listings: DataFrame, stock_caps: DataF
 
 
 def sector_daily(members: DataFrame, listings: DataFrame, stock_caps: DataFrame,
-                 start: dt.date | str = DEFAULT_START) -> DataFrame:
-    """Daily sector cap and percent change from the previous observed day (first day dropped)."""
-    return sector_daily_series(members, listings, stock_caps, start)
+                 start: dt.date | str = DEFAULT_START, bk_codes: list[str] | None = None) -> DataFrame:
+    """Daily sector cap and percent change from the previous observed day (first day dropped).
+
+    ``bk_codes`` restricts the run to these sectors, which get the same rows as in a run for all.
+    """
+    return sector_daily_series(of_sectors(members, bk_codes), listings, stock_caps, start)
 
 
 def sector_daily_rebuild(members: DataFrame, listings: DataFrame, stock_caps: DataFrame) -> DataFrame:
@@ -111,8 +114,8 @@ def sector_last_date(sector_series: DataFrame) -> DataFrame:
 
 def sector_daily_refresh(sector_series: DataFrame, members: DataFrame, listings: DataFrame,
                          stock_caps: DataFrame, through: dt.date | str | None = None,
-                         min_start: dt.date | None = None) -> DataFrame:
-    """New days of every stored sector, resuming from its last stored day.
+                         min_start: dt.date | None = None, bk_codes: list[str] | None = None) -> DataFrame:
+    """New days of every stored sector, or of those in ``bk_codes``, resuming from its last stored day.
 
     For a sector whose last stored day is L the rows are exactly those of
     :func:`sector_daily` with start L: L (or the first day after it that has
@@ -120,7 +123,8 @@ def sector_daily_refresh(sector_series: DataFrame, members: DataFrame, listings:
     first change.  ``min_start``, the smallest L, may be passed as a literal
     so the caps scan can skip older files.
     """
-    last = (sector_last_date(sector_series).where(F.col("last_date").isNotNull())
+    members = of_sectors(members, bk_codes)
+    last = (sector_last_date(of_sectors(sector_series, bk_codes)).where(F.col("last_date").isNotNull())
             .select("bk_code", F.col("last_date").alias("resume_from")))
     listed = listed_members_of(members, listings).join(last, "bk_code")
     caps = latest_caps(stock_caps, min_start)
@@ -138,6 +142,23 @@ def sector_daily_refresh(sector_series: DataFrame, members: DataFrame, listings:
                     pct_change("total_mv", "last_mv").alias("pct_chg")))
 
 
+def sector_series_seed(sector_series: DataFrame, members: DataFrame, listings: DataFrame, stock_caps: DataFrame,
+                       bk_codes: list[str] | None = None, start: dt.date | str = DEFAULT_START) -> DataFrame:
+    """The first rows of the stored series for sectors that have none yet, all or those in ``bk_codes``.
+
+    A refresh only extends sectors that are stored already.  A sector with any stored row, readable or not, is left
+    out; every other one gets its :func:`sector_daily` rows from ``start`` on.
+    """
+    stored = sector_series.select(clean_code("bk_code").alias("stored")).distinct()
+    new = of_sectors(members, bk_codes).join(stored, clean_code("bk_code") == F.col("stored"), "left_anti")
+    return sector_daily_series(new, listings, stock_caps, start)
+
+
+def append_seed(rows: DataFrame, series_path: str) -> int:
+    """Append new sectors' rows to the stored series, each sector whole or not at all; stored sectors are skipped."""
+    return append_new_groups(as_stored(rows), series_path, "bk_code")
+
+
 def smallest_resume_day(sector_series: DataFrame) -> dt.date | None:
     """The earliest per-sector resume day, one scalar, used as a scan bound."""
     row = sector_last_date(sector_series).agg(F.min("last_date").alias("d")).first()
@@ -171,46 +192,54 @@ def sector_daily_point_in_time(members: DataFrame, listings: DataFrame, stock_ca
     """Sector caps and changes with the membership snapshot in force on each day.
 
     The members of sector b on day t are b's rows at its greatest snapshot
-    date <= t.  Each sector's snapshot dates become validity intervals; every
-    interval is expanded into its calendar days (a table bounded by sectors x
-    calendar days, independent of the number of stocks), so the member rows
-    and the caps are joined on equality keys only.
+    date <= t.  A stock's neighbouring snapshots in a sector make one validity
+    span, and a cap is joined to the spans of its security that hold its day,
+    so neither members nor days are expanded.
     """
     start = as_date(start)
-    rows = member_rows(members).where(F.col("update_date").isNotNull())
-    per_snapshot = (rows.groupBy("bk_code", "update_date")
-                    .agg(F.min("bk_name").alias("bk_name")))
-    caps = latest_caps(stock_caps, start).where(F.col("trade_date") >= F.lit(start))
-    bounds = caps.agg(F.max("trade_date").alias("hi")).first()
-    if bounds is None or bounds["hi"] is None:
-        last_day = start
-    else:
-        last_day = bounds["hi"]
-    w = Window.partitionBy("bk_code").orderBy("update_date")
-    intervals = per_snapshot.withColumn("valid_to", F.lead("update_date").over(w))
-    bounded = intervals.select(
-        "bk_code", "update_date",
-        F.greatest(F.col("update_date"), F.lit(start)).alias("lo"),
-        F.coalesce(F.date_sub("valid_to", 1), F.lit(last_day)).alias("hi"))
-    # sequence() counts down when lo > hi, so empty intervals are dropped first.
-    calendar = (bounded.where(F.col("lo") <= F.col("hi"))
-                .select("bk_code", "update_date",
-                        F.explode(F.sequence("lo", "hi")).alias("trade_date")))
-    pairs = rows.select("bk_code", "update_date", "stock_code").distinct()
-    listed = pairs.join(listed_securities(listings), "stock_code")
-    member_days = listed.join(calendar.select("bk_code", "update_date", "trade_date"),
-                              ["bk_code", "update_date"])
-    joined = (caps.join(member_days, ["ts_code", "trade_date"])
-              .select("bk_code", "trade_date", "update_date",
-                      cap_in_100m("total_mv").alias("total_mv")))
-    days = (joined.groupBy("bk_code", "trade_date", "update_date")
-            .agg(F.sum("total_mv").cast(CAP).alias("total_mv")))
+    rows = member_rows(members)
+    caps = (latest_caps(stock_caps, start).where(F.col("trade_date") >= F.lit(start))
+            .select("ts_code", "trade_date", cap_in_100m("total_mv").alias("total_mv")))
+    days = sector_caps(on_valid_days(caps, member_spans(members, listings), "ts_code"))
     paired = with_previous_day(days).where(F.col("last_date").isNotNull())
-    return (paired.join(per_snapshot, ["bk_code", "update_date"])
+    names = validity_spans(rows.groupBy("bk_code", "update_date").agg(F.min("bk_name").alias("bk_name")), "bk_name")
+    return (on_valid_days(paired, names, "bk_code")
             .select("bk_code", "bk_name", "trade_date", "total_mv",
                     pct_change("total_mv", "last_mv").alias("pct_chg")))
 
 
+# --- what later deliveries changed ------------------------------------------------------
+
+def sector_daily_revisions(members: DataFrame, listings: DataFrame, stock_caps: DataFrame,
+                           start: dt.date | str = DEFAULT_START, lag: dt.timedelta = dt.timedelta(days=1)) -> DataFrame:
+    """Sector days whose cap or change differs from what was known ``lag`` after the day began (UTC).
+
+    A refresh stores a day once and never revises it; this shows which stored days late or re-sent caps have made
+    stale.  Both versions come from one pass over the feed: every security day and sector day carries its first and
+    its latest value, and each version refers to its own previous day.  first_mv and first_pct are NULL on days that
+    the first version lacks.  Columns: bk_code, trade_date, first_mv, total_mv, first_pct, pct_chg.
+    """
+    start = as_date(start)
+    caps = first_and_latest_caps(stock_caps, lag, start).where(F.col("trade_date") >= F.lit(start))
+    scaled = caps.select("ts_code", "trade_date", cap_in_100m("total_mv").alias("total_mv"),
+                         cap_in_100m("first_mv").alias("first_mv"), "in_first")
+    days = (scaled.join(listed_members_of(members, listings).select("bk_code", "ts_code"), "ts_code")
+            .groupBy("bk_code", "trade_date")
+            .agg(F.sum("total_mv").cast(CAP).alias("total_mv"), F.sum("first_mv").cast(CAP).alias("first_mv"),
+                 F.max("in_first").alias("in_first")))
+    w = Window.partitionBy("bk_code").orderBy("trade_date")
+    earlier = w.rowsBetween(Window.unboundedPreceding, -1)
+    first_day = F.when(F.col("in_first"), F.struct("trade_date", F.col("first_mv").alias("mv")))
+    paired = days.select("*", F.lag("trade_date").over(w).alias("last_date"), F.lag("total_mv").over(w).alias("last_mv"),
+                         F.last(first_day, ignorenulls=True).over(earlier).alias("last_first"))
+    known = F.col("in_first") & F.col("last_first").isNotNull()  # a version's first day only serves as a base
+    both = paired.where(F.col("last_date").isNotNull()).select(
+        "bk_code", "trade_date", known.alias("known"), F.when(known, F.col("first_mv")).alias("first_mv"), "total_mv",
+        F.when(known, pct_change("first_mv", "last_first.mv")).alias("first_pct"), pct_change("total_mv", "last_mv").alias("pct_chg"))
+    same = F.col("first_mv").eqNullSafe(F.col("total_mv")) & F.col("first_pct").eqNullSafe(F.col("pct_chg"))
+    return both.where(~(F.col("known") & same)).drop("known")
+
+
 # --- reports on the daily series --------------------------------------------------------
 
 def top_sectors_daily(members: DataFrame, listings: DataFrame, stock_caps: DataFrame,
@@ -342,6 +371,16 @@ def sector_daily_point_in_time_job(spark: SparkSession, root: str) -> DataFrame:
     return sector_daily_point_in_time(t.members, t.listings, t.stock_caps)
 
 
+def sector_daily_revisions_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return sector_daily_revisions(t.members, t.listings, t.stock_caps)
+
+
+def sector_series_seed_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return sector_series_seed(t.sector_series, t.members, t.listings, t.stock_caps)
+
+
 def top_sectors_daily_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return top_sectors_daily(t.members, t.listings, t.stock_caps)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from sectorflow.functions.columns import clean_code, parse_day
 from sectorflow.operators.feeds import index_series, latest_quotes
 from sectorflow.operators.market import as_date
-from sectorflow.operators.membership import latest_snapshot_rows, member_rows
+from sectorflow.operators.membership import latest_snapshot_rows, member_rows, of_pairs, of_sectors
 from sectorflow.sources.raw import Tables
 
 DEFAULT_AS_OF = dt.date(2024, 12, 31)
@@ -40,22 +40,26 @@ def _stored_days(sector_series: DataFrame, cutoff: dt.date) -> DataFrame:
 
 
 def stock_sector_overlay(stock_quotes: DataFrame, members: DataFrame, sector_series: DataFrame,
-                         as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+                         as_of: dt.date | str = DEFAULT_AS_OF, pairs: DataFrame | None = None) -> DataFrame:
     """Each member stock's close beside its sector's stored cap over the trailing year.
 
+    ``pairs`` (ts_code, bk_code) restricts the run to these, which get the same rows as in a run for all.
+
     Pairs are (ts_code, bk_code) where the security code without its
     exchange suffix is in the sector's latest snapshot; listings are not
     consulted.  Non-members and sectors without stored rows give nothing.
     """
     cutoff = one_year_before(as_of_date(as_of))
-    pairs = (latest_snapshot_rows(member_rows(members))
-             .select("bk_code", "stock_code").distinct())
+    stored = _stored_days(sector_series, cutoff)
+    # Sectors without stored days are left out before the quotes fan out to them.
+    held = (latest_snapshot_rows(member_rows(members)).select("bk_code", "stock_code").distinct()
+            .join(stored.select("bk_code").distinct(), "bk_code", "left_semi"))
     quotes = (latest_quotes(stock_quotes, cutoff).where(F.col("trade_date") > F.lit(cutoff))
               .select("ts_code", "trade_date", "close",
                       F.expr("substring(ts_code, 1, length(ts_code) - 3)").alias("stock_code")))
-    stored = _stored_days(sector_series, cutoff)
-    rows = (quotes.join(pairs, "stock_code")
-            .join(stored, ["bk_code", "trade_date"]))
+    if pairs is not None:
+        quotes = quotes.join(pairs.select(clean_code("ts_code").alias("ts_code")), "ts_code", "left_semi")
+    rows = of_pairs(quotes.join(held, "stock_code"), pairs).join(stored, ["bk_code", "trade_date"])
     w = Window.partitionBy("ts_code", "bk_code").orderBy("trade_date")
     return rows.select("ts_code", "bk_code",
                        (F.row_number().over(w) - 1).cast("int").alias("pos"),
@@ -63,11 +67,12 @@ def stock_sector_overlay(stock_quotes: DataFrame, members: DataFrame, sector_ser
 
 
 def index_sector_overlay(index_quotes: DataFrame, sector_series: DataFrame,
-                         as_of: dt.date | str = DEFAULT_AS_OF, index: str = MAIN_INDEX) -> DataFrame:
-    """The index close beside every stored sector's cap over the trailing year."""
+                         as_of: dt.date | str = DEFAULT_AS_OF, index: str = MAIN_INDEX,
+                         bk_codes: list[str] | None = None) -> DataFrame:
+    """The index close beside the stored cap of every sector, or of those in ``bk_codes``, over the trailing year."""
     cutoff = one_year_before(as_of_date(as_of))
     ix = index_series(index_quotes, index).where(F.col("trade_date") > F.lit(cutoff))
-    rows = _stored_days(sector_series, cutoff).join(ix.select("trade_date", "close"), "trade_date")
+    rows = _stored_days(of_sectors(sector_series, bk_codes), cutoff).join(ix.select("trade_date", "close"), "trade_date")
     w = Window.partitionBy("bk_code").orderBy("trade_date")
     return rows.select("bk_code", (F.row_number().over(w) - 1).cast("int").alias("pos"),
                        "trade_date", "close", "total_mv")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from sectorflow.functions.columns import CAP, cap_in_100m, pct_change, weight
 from sectorflow.operators.feeds import index_series, latest_caps, latest_quotes
 from sectorflow.operators.market import DEFAULT_START, as_date, member_caps, sector_caps, sector_daily_series
-from sectorflow.operators.membership import listed_members_of, sector_names
+from sectorflow.operators.membership import listed_members_of, of_sectors, sector_names
 from sectorflow.sources.raw import Tables
 
 DEFAULT_EXCLUSIVE_START = dt.date(2023, 1, 2)
@@ -73,8 +73,8 @@ def weight_sum_audit(members: DataFrame, listings: DataFrame, stock_caps: DataFr
 def sector_return_comparison(members: DataFrame, listings: DataFrame, stock_caps: DataFrame,
                              stock_quotes: DataFrame, index_quotes: DataFrame,
                              start: dt.date | str = DEFAULT_EXCLUSIVE_START,
-                             index: str = MAIN_INDEX) -> DataFrame:
-    """Weighted member return, cap-change return and index return side by side.
+                             index: str = MAIN_INDEX, bk_codes: list[str] | None = None) -> DataFrame:
+    """Weighted member return, cap-change return and index return side by side, for all sectors or ``bk_codes``.
 
     Quotes are left-joined to the caps with a match marker while there is one
     row per security and day, before each row fans out to its sectors.  The
@@ -83,6 +83,7 @@ def sector_return_comparison(members: DataFrame, listings: DataFrame, stock_caps
     before dropping days without quotes or without an index row, so such a
     day still serves as the base of the next change.
     """
+    members = of_sectors(members, bk_codes)
     listed = listed_members_of(members, listings)
     caps = latest_caps(stock_caps, as_date(start))
     totals = sector_caps(member_caps(listed, caps, start, inclusive=False)).withColumnRenamed("total_mv", "bk_mv")

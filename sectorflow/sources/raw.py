@@ -59,6 +59,14 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
         T.StructField("pct_chg", T.DecimalType(12, 4)),
         T.StructField("ingested_at", T.TimestampType()),
     ]),
+    # Daily trading feed as landed (volume in lots of 100 shares, amount in 1,000 yuan).
+    "stock_turnover": T.StructType([
+        T.StructField("ts_code", STRING),
+        T.StructField("trade_date", STRING),
+        T.StructField("volume", T.DecimalType(20, 2)),
+        T.StructField("amount", T.DecimalType(20, 3)),
+        T.StructField("ingested_at", T.TimestampType()),
+    ]),
     # Daily index feed.
     "index_quotes": T.StructType([
         T.StructField("ts_code", STRING),

@@ -21,8 +21,11 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
+
+from sectorflow.functions.columns import clean_code
 
 COMMITS = "_commits"
 VERSIONS = "_versions"
@@ -86,13 +89,48 @@ def _align(df: DataFrame, existing: DataFrame | None) -> DataFrame:
                        for c in existing.columns])
 
 
+def _comparable(df: DataFrame, column: str) -> Column:
+    """A key column in the form in which keys are compared: codes trimmed and upper-cased."""
+    return clean_code(df[column]) if df.schema[column].dataType == StringType() else df[column]
+
+
+def _matching(rows: DataFrame, stored: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Rows whose keys are (left_semi) or aren't (left_anti) among the stored ones, by comparable form."""
+    held = stored.select(*[_comparable(stored, k).alias(f"stored_{k}") for k in keys]).distinct()
+    same = [_comparable(rows, k) == held[f"stored_{k}"] for k in keys]
+    return rows.join(held, same, how)
+
+
+def _append(rows: DataFrame, path: str, group_by: str | None) -> int:
+    n = rows.count()
+    if n == 0:
+        return 0
+    target = current_location(rows.sparkSession, path) or path
+    writer = rows.repartition(group_by).write.option("maxRecordsPerFile", 0) if group_by else rows.write
+    writer.mode("append").parquet(target)
+    return n
+
+
+def append_new_groups(df: DataFrame, path: str, group: str) -> int:
+    """Append the rows of those groups (values of ``group``) that the table at ``path`` doesn't hold yet.
+
+    A group's rows all go to one file, and a file appears whole or not at all.  So a stopped run leaves no group
+    partly stored, and the next run adds the groups that are still missing.  Returns the number of rows written.
+    """
+    existing = read_table(df.sparkSession, path)
+    rows = _align(df, existing)
+    if existing is not None:
+        rows = _matching(rows, existing, [group], "left_anti")
+    return _append(rows.checkpoint(eager=True), path, group)
+
+
 def keyed_append(df: DataFrame, path: str, keys: list[str], on_conflict: str = "error",
                  group_by: str | None = None) -> int:
     """Append ``df`` to the keyed table at ``path``; return the number of rows written.
 
     ``on_conflict="error"`` raises :class:`KeyConflict` before writing if any
     key is already stored; ``"skip"`` leaves stored keys as they are and writes
-    the rest.  ``df`` is checkpointed first so it is computed once even though
+    the rest.  Codes compare trimmed and upper-cased.  ``df`` is checkpointed first so it is computed once even though
     it is both checked and written.
     """
     if on_conflict not in ("error", "skip"):
@@ -101,22 +139,14 @@ def keyed_append(df: DataFrame, path: str, keys: list[str], on_conflict: str = "
     existing = read_table(spark, path)
     rows = _align(df, existing).checkpoint(eager=True)
     if existing is not None:
-        stored = existing.select(*keys)
         if on_conflict == "error":
-            clash = rows.join(stored, keys, "left_semi")
+            clash = _matching(rows, existing, keys, "left_semi")
             if not clash.isEmpty():
                 sample = [tuple(r) for r in clash.select(*keys).limit(5).collect()]
                 raise KeyConflict(f"{path}: keys already stored, e.g. {sample}")
         else:
-            rows = rows.join(stored, keys, "left_anti")
-    n = rows.count()
-    if n == 0:
-        return 0
-    target = current_location(spark, path) or path
-    if group_by:
-        rows = rows.repartition(group_by)
-    rows.write.mode("append").parquet(target)
-    return n
+            rows = _matching(rows, existing, keys, "left_anti")
+    return _append(rows, path, group_by)
 
 
 def replace_table(df: DataFrame, path: str) -> str:
