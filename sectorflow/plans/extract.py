@@ -21,6 +21,7 @@ from sectorflow.functions.columns import (
     SECTOR_TYPE_LABELS, clean_code, is_bk_code, is_stock_code, strip)
 from sectorflow.functions.html import page_links
 from sectorflow.operators.membership import latest_snapshot_rows, member_rows, sector_snapshots
+from sectorflow.session import ensure_checkpoint_dir
 from sectorflow.sources.raw import Tables
 from sectorflow.sources.store import current_location, keyed_append, replace_table
 
@@ -147,17 +148,17 @@ def industry_catalog(catalog_pages: DataFrame, prefix: str = DETAIL_URL_PREFIX)
 def _parsed_member_pages(member_pages: DataFrame) -> DataFrame:
     """One row per member page: table found, its links, and whether the page stops paging.
 
-    The result is hash-partitioned by sector right after the parse.  Both the
-    stop-page aggregate and the records read from that same exchange, so
-    Spark reuses it and parses each page only once.
+    The pages are parsed when this function is called, and the result is checkpointed.  So the stop-page aggregate
+    and the records read each page's links without parsing again, and no links are shuffled by sector.
     """
+    ensure_checkpoint_dir(member_pages.sparkSession)
     parsed = member_pages.select(
         "page_id", "bk_code", "page_no", "fetched_at",
         page_links(F.col("html"), [MEMBER_TABLE], with_pager=True).alias("p"))
     stop = ~F.col("p.pager.present") | F.coalesce(F.col("p.pager.cls") == "nolink", F.lit(False))
     return parsed.select("page_id", "bk_code", "page_no", "fetched_at",
                          F.col("p.c0.found").alias("found"), F.col("p.c0.links").alias("links"),
-                         stop.alias("is_stop")).repartition("bk_code")
+                         stop.alias("is_stop")).checkpoint()
 
 
 def _page_stops(parsed: DataFrame) -> DataFrame:
