@@ -54,6 +54,11 @@ def write_clean(clean: DataFrame, quarantine: DataFrame, path: str, quarantine_p
     return replace_table(clean, path)
 
 
+def write_index_quotes(index_quotes: DataFrame, path: str, quarantine_path: str) -> str:
+    """Write the clean index table, one row per index and day, and its unreadable rows."""
+    return write_clean(*conform_index(index_quotes), path, quarantine_path)
+
+
 def write_listings(listings: DataFrame, path: str, quarantine_path: str) -> str:
     """Write the clean security list, failing if a cleaned ts_code occurs twice."""
     clean, bad = conform_listings(listings)

@@ -18,6 +18,7 @@ from sectorflow.operators.feeds import listed_securities
 from sectorflow.operators.membership import (
     current_pairs, listed_members_of, member_rows, sector_snapshots)
 from sectorflow.sources.raw import Tables
+from sectorflow.sources.store import replace_table
 
 
 def current_members(members: DataFrame) -> DataFrame:
@@ -26,6 +27,11 @@ def current_members(members: DataFrame) -> DataFrame:
     return pairs.select("bk_code", "bk_name", "bk_type", "stock_code", "stock_name", "update_date")
 
 
+def write_current_members(members: DataFrame, path: str) -> str:
+    """Replace the stored current membership, one row per sector and stock, as a new committed version."""
+    return replace_table(current_members(members), path)
+
+
 def listed_members(members: DataFrame, listings: DataFrame) -> DataFrame:
     """Current members resolved to their listed securities (every matching exchange)."""
     return listed_members_of(members, listings)

@@ -47,17 +47,34 @@ def member_weights(members: DataFrame, listings: DataFrame, stock_caps: DataFram
     return _weights(listed, latest_caps(stock_caps, as_date(start)), start, sector_names(members))
 
 
+def _weighted_days(members: DataFrame, listings: DataFrame, stock_caps: DataFrame, stock_quotes: DataFrame,
+                   start: dt.date | str) -> DataFrame:
+    """Per sector and day > start: total cap, sum of weight times return (not rounded), and number of quoted members.
+
+    Quotes are left-joined to the caps with a match marker while there is one row per security and day, before each
+    row fans out to its sectors.  The weighted sum and the count then come from one aggregate.
+    """
+    listed = listed_members_of(members, listings)
+    caps = latest_caps(stock_caps, as_date(start))
+    totals = sector_caps(member_caps(listed, caps, start, inclusive=False)).withColumnRenamed("total_mv", "bk_mv")
+    quotes = (latest_quotes(stock_quotes, as_date(start))
+              .select("ts_code", "trade_date", "pct_chg", F.lit(1).alias("quoted")))
+    rows = member_caps(listed, caps.join(quotes, ["ts_code", "trade_date"], "left"), start, False, "pct_chg", "quoted")
+    return (rows.join(totals, ["bk_code", "trade_date"])
+            .withColumn("weight", weight("total_mv", "bk_mv"))
+            .groupBy("bk_code", "trade_date")
+            .agg(F.first("bk_mv").alias("total_mv"),
+                 F.sum(F.col("pct_chg") * F.col("weight")).alias("wsum"),
+                 F.count("quoted").alias("n_quotes")))
+
+
 def sector_weighted_return(members: DataFrame, listings: DataFrame, stock_caps: DataFrame,
                            stock_quotes: DataFrame,
                            start: dt.date | str = DEFAULT_EXCLUSIVE_START) -> DataFrame:
     """Same-day cap-weighted sum of member returns per sector and day (first day included)."""
-    weights = member_weights(members, listings, stock_caps, start)
-    quotes = latest_quotes(stock_quotes, as_date(start)).select("ts_code", "trade_date", "pct_chg")
-    return (weights.join(quotes, ["ts_code", "trade_date"])
-            .groupBy("bk_code", "trade_date")
-            .agg(F.round(F.sum(F.col("pct_chg") * F.col("weight")), 2).cast(CAP).alias("pct_chg"))
-            .join(sector_names(members), "bk_code")
-            .select("bk_code", "bk_name", "trade_date", "pct_chg"))
+    days = _weighted_days(members, listings, stock_caps, stock_quotes, start).where(F.col("n_quotes") > 0)
+    return (days.join(sector_names(members), "bk_code")
+            .select("bk_code", "bk_name", "trade_date", F.round("wsum", 2).cast(CAP).alias("pct_chg")))
 
 
 def weight_sum_audit(members: DataFrame, listings: DataFrame, stock_caps: DataFrame,
@@ -76,26 +93,11 @@ def sector_return_comparison(members: DataFrame, listings: DataFrame, stock_caps
                              index: str = MAIN_INDEX, bk_codes: list[str] | None = None) -> DataFrame:
     """Weighted member return, cap-change return and index return side by side, for all sectors or ``bk_codes``.
 
-    Quotes are left-joined to the caps with a match marker while there is one
-    row per security and day, before each row fans out to its sectors.  The
-    weighted sum and the number of quoted members then come from one
-    aggregate.  The previous-day lookup runs
-    before dropping days without quotes or without an index row, so such a
+    The previous-day lookup runs before dropping days without quotes or without an index row, so such a
     day still serves as the base of the next change.
     """
     members = of_sectors(members, bk_codes)
-    listed = listed_members_of(members, listings)
-    caps = latest_caps(stock_caps, as_date(start))
-    totals = sector_caps(member_caps(listed, caps, start, inclusive=False)).withColumnRenamed("total_mv", "bk_mv")
-    quotes = (latest_quotes(stock_quotes, as_date(start))
-              .select("ts_code", "trade_date", "pct_chg", F.lit(1).alias("quoted")))
-    rows = member_caps(listed, caps.join(quotes, ["ts_code", "trade_date"], "left"), start, False, "pct_chg", "quoted")
-    weighted = (rows.join(totals, ["bk_code", "trade_date"])
-                .withColumn("weight", weight("total_mv", "bk_mv"))
-                .groupBy("bk_code", "trade_date")
-                .agg(F.first("bk_mv").alias("total_mv"),
-                     F.sum(F.col("pct_chg") * F.col("weight")).alias("wsum"),
-                     F.count("quoted").alias("n_quotes")))
+    weighted = _weighted_days(members, listings, stock_caps, stock_quotes, start)
     w = Window.partitionBy("bk_code").orderBy("trade_date")
     paired = (weighted.withColumn("last_date", F.lag("trade_date").over(w))
               .withColumn("last_mv", F.lag("total_mv").over(w))

@@ -18,6 +18,7 @@ from sectorflow.operators.feeds import conform_caps, conform_quotes
 from sectorflow.plans import feeds, overlays
 from sectorflow.plans.extract import append_snapshot, members_load
 from sectorflow.plans.market import append_series, sector_daily_refresh, smallest_resume_day
+from sectorflow.plans.membership import write_current_members
 from sectorflow.sources.raw import RAW_SCHEMAS, Tables, table_path
 from sectorflow.sources.store import current_location, read_table, replace_table
 
@@ -55,6 +56,7 @@ def run_daily_sector_update(spark: SparkSession, raw_root: str, store_root: str,
     feeds.write_clean(caps_clean, caps_bad, f"{store_root}/clean_caps", f"{store_root}/quarantine_caps")
     feeds.write_clean(quotes_clean, quotes_bad, f"{store_root}/clean_quotes",
                       f"{store_root}/quarantine_quotes")
+    feeds.write_index_quotes(t.index_quotes, f"{store_root}/clean_index_quotes", f"{store_root}/quarantine_index_quotes")
     feeds.write_listings(t.listings, f"{store_root}/clean_listings", f"{store_root}/quarantine_listings")
 
     members_path = _seed(spark, raw_root, store_root, "members")
@@ -64,6 +66,7 @@ def run_daily_sector_update(spark: SparkSession, raw_root: str, store_root: str,
     append_snapshot(snapshot, members_path, on_conflict="skip")
 
     store = Tables(spark, store_root)
+    write_current_members(store.members, f"{store_root}/current_members")
     rows = sector_daily_refresh(store.sector_series, store.members, t.listings, t.stock_caps,
                                 min_start=smallest_resume_day(store.sector_series)).checkpoint(eager=True)
     append_series(rows, series_path, on_conflict="skip")
