@@ -4,9 +4,8 @@ Documents are cut at the sequence length; what is left of them is packed over
 the histogram of lengths: longest lengths first, each into the pack that is
 shortest so far, for all documents of a length at once.  The result is a short
 list of patterns (lengths that fill one sequence) with counts.  A piece finds
-its pattern by its rank among the pieces of its length.  Packs that stay short
-of the sequence length are strung together and cut again, so that only the
-very last sequence needs padding.
+its pattern by its rank among the pieces of its length.  Every pack becomes one
+sequence; what it lacks to the sequence length is left for padding.
 """
 
 from __future__ import annotations
@@ -53,34 +52,28 @@ class Slots:
 
     def __init__(self, patterns: list[tuple[tuple[int, ...], int]], most: int = SEQUENCE) -> None:
         self.most = most
-        self.full = sum(count for pattern, count in patterns if sum(pattern) == most)
-        slots, sequence, strung = defaultdict(list), 0, 0
+        slots, sequence = defaultdict(list), 0
         for pattern, count in patterns:
-            total = sum(pattern)
-            base = sequence * most if total == most else self.full * most + strung
-            at = 0
+            at = sequence * most
             for length in dict.fromkeys(pattern):  # equal lengths stand side by side
                 times = pattern.count(length)
-                slots[length].append((count * times, times, base + at, total))
+                slots[length].append((count * times, times, at))
                 at += length * times
-            if total == most:
-                sequence += count
-            else:
-                strung += count * total
+            sequence += count
         self.slots = {length: (np.cumsum([0] + [x[0] for x in found]), *np.array([x[1:] for x in found], np.int64).T)
                       for length, found in slots.items()}
 
     def positions(self, lengths: np.ndarray, ranks: np.ndarray) -> np.ndarray:
-        """First token's position, counted over all sequences laid end to end."""
+        """First token's position, counted over all sequences, padding included, laid end to end."""
         out = np.zeros(len(lengths), np.int64)
         order = np.argsort(lengths, kind="stable")
         for group in np.split(order, np.flatnonzero(np.diff(lengths[order])) + 1):
             if len(group):
                 length = int(lengths[group[0]])
-                starts, times, base, total = self.slots[length]
+                starts, times, base = self.slots[length]
                 k = np.searchsorted(starts, ranks[group], "right") - 1
                 repeat, place = np.divmod(ranks[group] - starts[k], times[k])
-                out[group] = base[k] + repeat * total[k] + place * length
+                out[group] = base[k] + repeat * self.most + place * length
         return out
 
 
@@ -113,7 +106,7 @@ def pack_documents(documents: DataFrame, tokenizer: str, end_id: int, most: int
     Each document's ids are followed by ``end_id``.  Returns doc_id, start (the
     document's tokens before the piece), length, doc_tokens, sequence_id, offset
     and ids (little-endian unsigned 32-bit integers).  Every id lies in one
-    piece; sequences have no gaps, and all but the last one are full.
+    piece, documents are only cut at multiples of ``most``, and sequences have no gaps before their end.
     """
     pieces = cut_lineage(_pieces(documents, tokenizer, end_id, most))
     counts = cut_lineage(pieces.groupBy("length", "part").count())
@@ -129,11 +122,7 @@ def pack_documents(documents: DataFrame, tokenizer: str, end_id: int, most: int
             rows = []
             for at, doc_id, start, length, size, width, ids in zip(slots.positions(lengths, rank).tolist(), *(
                     batch.column(c).to_pylist() for c in ("doc_id", "start", "length", "doc_tokens", "width", "ids"))):
-                ids = np.frombuffer(ids, f"<u{width}").astype("<u4").tobytes()
-                first = min(length, most - at % most)  # what lies beyond the end of a sequence goes to the next
-                for skip, n in ((0, first), (first, length - first)):
-                    if n:
-                        rows.append((doc_id, start + skip, n, size, *divmod(at + skip, most), ids[4 * skip:4 * (skip + n)]))
+                rows.append((doc_id, start, length, size, *divmod(at, most), np.frombuffer(ids, f"<u{width}").astype("<u4").tobytes()))
             if rows:
                 yield pa.RecordBatch.from_pydict(dict(zip(names, map(list, zip(*rows)))))
 

@@ -1,9 +1,9 @@
 """Token ids of texts, with a cache of words.
 
-Byte-level BPE never joins letters or digits with a mark or white space that
-follows them, so a text's ids are those of its words, each with the white space
-before it, and of the marks between.  Words repeat, and a word seen before costs
-one lookup.
+Byte-level BPE never joins a word with a space that follows it, so a text's ids
+are those of its words, each with the space before it.  New words are encoded
+together as one text, which the tokens that begin with a space part again.
+Words repeat, and a word seen before costs one lookup.
 """
 
 from __future__ import annotations
@@ -16,54 +16,62 @@ from functools import lru_cache
 
 import numpy as np
 
-# White space with the letters and digits, or the other characters, that follow it.
-PART = re.compile(r"[ \t\n\r]*(?:[^\W_]+|[^ \t\n\r]+)|[ \t\n\r]+")
 OTHER_SPACE = re.compile(r"[^\S \t\n\r]")
-CACHED_WORDS = 700_000
+# Words seen of late that are remembered, and as many of before; about 100 MB in all.
+CACHED_WORDS = 250_000
+SPACE = "Ġ"  # how a byte-level vocabulary writes a space
 
 
 class WordTokenizer:
-    """A ``tokenizers`` file whose ``encode`` returns ids as little-endian unsigned integers."""
+    """A ``tokenizers`` file whose ``encode`` returns ids as little-endian unsigned integers.
+
+    The ids are those that the library gives the whole text; names of special tokens in a text are handled as it
+    does by default.
+    """
 
     def __init__(self, path: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # the tasks run in parallel already
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         state = json.loads(self.tokenizer.to_str())
         steps = state["pre_tokenizer"] or {}
         self.by_word = (steps.get("type") == "ByteLevel" and steps.get("use_regex", True)
                         and not steps["add_prefix_space"] and state["normalizer"] is None)
-        self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.special = [token["content"] for token in state["added_tokens"]]
+        size = self.tokenizer.get_vocab_size()
+        self.dtype = np.dtype("<u2" if size <= 1 << 16 else "<u4")
         self.kind = "H" if self.dtype.itemsize == 2 else "I"
+        self.after_space = np.array([(self.tokenizer.id_to_token(i) or "").startswith(SPACE) for i in range(size)])
         self.words: dict[str, bytes] = {}  # ids of a word with the space before it
-        self.parts: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array(self.kind, x.ids).tobytes() for x in found]
 
-    def _by_part(self, texts: list[str]) -> list[bytes]:
-        """Ids of short texts, put together from their parts."""
-        parts = [PART.findall(t) for t in texts]
-        new = list(set().union(*parts).difference(self.parts))
-        for at in range(0, len(new), 4096):
-            self.parts.update(zip(new[at:at + 4096], self._whole(new[at:at + 4096])))
-        return [b"".join(map(self.parts.__getitem__, p)) for p in parts]
+    def _add(self, words: set[str]) -> None:
+        """Make sure that ``words`` are known."""
+        if len(self.words) > CACHED_WORDS:
+            self.words, self.older = {}, self.words
+        new = words.difference(self.words)
+        again = new.intersection(self.older)
+        self.words.update(zip(again, map(self.older.__getitem__, again)))
+        added = list(new - again)
+        if added:
+            ids = np.array(self.tokenizer.encode(" " + " ".join(added), add_special_tokens=False).ids, self.dtype)
+            starts = np.flatnonzero(self.after_space[ids]) * self.dtype.itemsize
+            data, ends = ids.tobytes(), [*starts[1:].tolist(), ids.nbytes]
+            self.words.update(zip(added, [data[a:b] for a, b in zip(starts.tolist(), ends, strict=True)], strict=True))
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text, without special tokens, as bytes of ``dtype``."""
-        simple = [self.by_word and "  " not in t and not t.endswith(" ") and not OTHER_SPACE.search(t) for t in texts]
-        words = [t.split(" ") if s else [] for t, s in zip(texts, simple)]
-        if len(self.words) > CACHED_WORDS:
-            self.words.clear()
-            self.parts.clear()
-        starts = self._by_part([w.pop(0) if w else "" for w in words])
-        new = list(set().union(*words).difference(self.words))
-        self.words.update(zip(new, self._by_part([" " + w for w in new])))
-        return [start + b"".join(map(self.words.__getitem__, w)) if s else self._whole([t])[0]
-                for t, s, start, w in zip(texts, simple, starts, words)]
+        """Ids of each text, without special tokens added, as bytes of ``dtype``."""
+        simple = [self.by_word and "  " not in t and not t.endswith(" ") and not OTHER_SPACE.search(t)
+                  and not any(name in t for name in self.special) for t in texts]
+        words = [t.split(" ") if s else [t] for t, s in zip(texts, simple)]
+        starts = self._whole([w.pop(0) for w in words])  # nothing stands before a text's first word
+        self._add(set().union(*words))
+        return [start + b"".join(map(self.words.__getitem__, w)) for start, w in zip(starts, words)]
 
 
 @lru_cache(maxsize=1)
