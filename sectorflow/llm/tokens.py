@@ -17,8 +17,9 @@ from functools import lru_cache
 import numpy as np
 
 OTHER_SPACE = re.compile(r"[^\S \t\n\r]")
-# Words seen of late that are remembered, and as many of before; about 100 MB in all.
-CACHED_WORDS = 250_000
+# Words seen of late that are remembered, and as many of before; about 150 MB in all.
+CACHED_WORDS = 400_000
+MARKS = '.,;:!?)]}"%&$#*'  # at a word's end these are tokens of their own
 SPACE = "Ġ"  # how a byte-level vocabulary writes a space
 
 
@@ -45,24 +46,33 @@ class WordTokenizer:
         self.after_space = np.array([(self.tokenizer.id_to_token(i) or "").startswith(SPACE) for i in range(size)])
         self.words: dict[str, bytes] = {}  # ids of a word with the space before it
         self.older: dict[str, bytes] = {}
+        self.marks: dict[str, bytes] = {}
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array(self.kind, x.ids).tobytes() for x in found]
 
+    def _marks(self, marks: str) -> bytes:
+        if marks not in self.marks:
+            self.marks[marks] = self._whole([marks])[0]
+        return self.marks[marks]
+
     def _add(self, words: set[str]) -> None:
         """Make sure that ``words`` are known."""
-        if len(self.words) > CACHED_WORDS:
-            self.words, self.older = {}, self.words
         new = words.difference(self.words)
-        again = new.intersection(self.older)
+        again = {word for word in new if word in self.older}
         self.words.update(zip(again, map(self.older.__getitem__, again)))
-        added = list(new - again)
+        new -= again
+        cores = {word: core for word in new if (core := word.rstrip(MARKS)) != word and core[-1:].isalnum()}
+        if cores:
+            self._add(set(cores.values()))
+            self.words.update((word, self.words[core] + self._marks(word[len(core):])) for word, core in cores.items())
+        added = list(new.difference(cores))
         if added:
-            ids = np.array(self.tokenizer.encode(" " + " ".join(added), add_special_tokens=False).ids, self.dtype)
+            ids = np.frombuffer(self._whole([" " + " ".join(added)])[0], self.dtype)
             starts = np.flatnonzero(self.after_space[ids]) * self.dtype.itemsize
-            data, ends = ids.tobytes(), [*starts[1:].tolist(), ids.nbytes]
-            self.words.update(zip(added, [data[a:b] for a, b in zip(starts.tolist(), ends, strict=True)], strict=True))
+            data, bounds = ids.tobytes(), [*starts.tolist(), ids.nbytes]
+            self.words.update(zip(added, [data[a:b] for a, b in zip(bounds, bounds[1:])], strict=True))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text, without special tokens added, as bytes of ``dtype``."""
@@ -70,6 +80,8 @@ class WordTokenizer:
                   and not any(name in t for name in self.special) for t in texts]
         words = [t.split(" ") if s else [t] for t, s in zip(texts, simple)]
         starts = self._whole([w.pop(0) for w in words])  # nothing stands before a text's first word
+        if len(self.words) > CACHED_WORDS:
+            self.words, self.older = {}, self.words
         self._add(set().union(*words))
         return [start + b"".join(map(self.words.__getitem__, w)) for start, w in zip(starts, words)]
 

@@ -9,6 +9,7 @@ import zlib
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from sectorflow.llm import exact_dedup, jaccard_join, language_model, licenses, mixing, packing, quality, token_files
 from sectorflow.llm.tokens import WordTokenizer, default_tokenizer
@@ -99,9 +100,11 @@ def test_mix_meets_targets(make_documents):
 
 
 def test_words_encode_like_whole_texts():
-    words = WordTokenizer(default_tokenizer())
-    texts = ["", "  a", "a  b", "a   b ", "a \n b\n\n c", "don't I'll 3.5 a_b", "é  b", "\n\n", "<|endoftext|> x", "é y ."]
-    whole = words.tokenizer.encode_batch(texts, add_special_tokens=False)
+    words, library = WordTokenizer(default_tokenizer()), Tokenizer.from_file(default_tokenizer())
+    texts = ["", "  a", "a  b", "a   b ", "a \n b\n\n c", "don't I'll 3.5 a_b", "é  b", "\n\n", "<|endoftext|> x", "é y .",
+             "a b<|endoftext|>", "x \nb", "end.,;", "it's, 5%: (a) \"b\"!?", " ".join(f"w{i}, w{i}" for i in range(900))]
+    whole = library.encode_batch(texts, add_special_tokens=False)
+    assert library.encode("<|endoftext|> x").ids == [50256, 2124]  # the library takes the name for the token
     assert [np.frombuffer(x, words.dtype).tolist() for x in words.encode(texts)] == [x.ids for x in whole]
 
 
@@ -119,12 +122,15 @@ def test_token_files_and_packing(spark, documents, rows, tmp_path):
     for r in token_files.read_token_files(spark, path).orderBy("doc_id").collect():
         assert (r.start, r.n_tokens, bytes(r.ids)) == (start, len(ids[r.doc_id]) + 1, np.append(ids[r.doc_id], 2).astype("<u4").tobytes())
         start += r.n_tokens
-    used = {}
+    used, pieces = {}, 0
     for r in packing.pack_documents(documents, default_tokenizer(), end_id=0, most=64).orderBy("sequence_id", "offset").collect():
         assert r.offset == used.get(r.sequence_id, 0) and r.length + r.offset <= 64
         used[r.sequence_id] = r.offset + r.length
+        pieces += 1
         assert bytes(r.ids) == np.append(ids[r.doc_id], 0)[r.start:r.start + r.length].astype("<u4").tobytes()
-    assert sum(used.values()) == start and sum(n < 64 for n in used.values()) <= 1
+    assert sum(used.values()) == start
+    # No piece is cut but at the sequence length, and hardly more sequences are used than the ids fill.
+    assert pieces == sum(-(-(len(x) + 1) // 64) for x in ids.values()) and len(used) <= 1.03 * start / 64
 
 
 def test_language_scores(documents, rows):
