@@ -94,6 +94,7 @@ def _pieces(documents: DataFrame, tokenizer: str, end_id: int, most: int) -> Dat
                     seen[length] += 1
             names = ("doc_id", "start", "length", "doc_tokens", "part", "place", "width", "ids")
             yield pa.RecordBatch.from_pydict(dict(zip(names, map(list, zip(*rows)))))
+        words.forget()
 
     return documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(
         cut, "doc_id long, start long, length long, doc_tokens long, part long, place long, width long, ids binary")

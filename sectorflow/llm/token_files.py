@@ -61,6 +61,7 @@ def token_ids(documents: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
                 "doc_id": batch.column("doc_id"), "n": pa.array([len(x) // width for x in ids], pa.int64()),
                 "width": pa.array([width] * len(ids), pa.int32()),
                 "ids": pa.array([pa.compress(x, "zstd", asbytes=True) for x in ids], pa.binary())})
+        words.forget()
 
     return (documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
             .mapInArrow(encode, "doc_id long, n long, width int, ids binary"))

@@ -17,8 +17,8 @@ from functools import lru_cache
 import numpy as np
 
 OTHER_SPACE = re.compile(r"[^\S \t\n\r]")
-# Words seen of late that are remembered, and as many of before; about 150 MB in all.
-CACHED_WORDS = 400_000
+# Words seen of late that are remembered, and as many of before; about 100 MB in all.
+CACHED_WORDS = 250_000
 MARKS = '.,;:!?)]}"%&$#*'  # at a word's end these are tokens of their own
 SPACE = "Ġ"  # how a byte-level vocabulary writes a space
 
@@ -85,10 +85,14 @@ class WordTokenizer:
         self._add(set().union(*words))
         return [start + b"".join(map(self.words.__getitem__, w)) for start, w in zip(starts, words)]
 
+    def forget(self) -> None:
+        """Free the words at the end of a task, so that later stages in the same Python process have the memory."""
+        self.words, self.older, self.marks = {}, {}, {}
+
 
 @lru_cache(maxsize=1)
 def word_tokenizer(path: str) -> WordTokenizer:
-    """One tokenizer per Python process, so its cache lasts over tasks."""
+    """One tokenizer per Python process, so its file is read once."""
     return WordTokenizer(path)
 
 
