@@ -5,7 +5,8 @@ keep one of each group of equal texts, keep one of each group of near copies,
 mix the sources to target weights, and pack what is left into sequences.  Stages
 take and return tables with the columns of ``documents``; the last one returns
 the packed pieces.  Between stages the documents are written to the session's
-shared checkpoint folder, so a later failure never repeats an earlier stage.
+shared checkpoint folder, so a lost executor in a later stage never repeats an
+earlier one.  A new run starts over in a new folder.
 """
 
 from __future__ import annotations
