@@ -2,18 +2,19 @@
 
 Frequent words belong to classes of words with like neighbours; all rarer words,
 and words never seen, form one class more.  The probability of a word is that of
-its class after the words before it, times the word's share of its class.  The
-class comes from a softmax over hashed features of the context: each of the
-three previous words by itself (with gaps) and the pair right before.  Its
-weights are trained by synchronous gradient steps, each summed over all training
-texts.  Word counts cover the whole training corpus; those of rare words, whose
-number has no bound, stay in a table and are joined, never sent around whole.
+its class after the words before it, times the word's share of its class after
+the class of the word before.  The class comes from a softmax over hashed
+features of the context: each of the three previous words by itself (with gaps)
+and the pair right before; single rare words count there by their hash, like all others.
+Its weights are trained by synchronous gradient steps, each summed over all
+training texts.  Word counts cover the whole training corpus; those of rare words,
+whose number has no bound, stay in a table and are joined, never sent around whole.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -28,11 +29,10 @@ FREQUENT = 60_000  # most words that have a class of their own kind, sent to all
 LEAST_COUNT = 3  # rarer words are never frequent ones
 CLASSES = 32  # the first is that of rare and unknown words
 PROFILE = 32  # most frequent words that describe a word's neighbourhood
-BUCKETS = 1 << 14
-FEATURES = 4
-STEPS = 3
+STEPS = 2
 RATE = 0.4
 CHUNK = 1 << 15  # tokens handled at once
+FILL = 3000  # weight of a word's general share in its class, in places seen
 SMOOTH = 0.1  # added to counts in the base score
 
 
@@ -85,16 +85,26 @@ def sum_over_tasks(df: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]],
     return out
 
 
-def _codes(batches: Iterator[pa.RecordBatch], end: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Per batch: codes of its texts, each after three end marks, and the places of the texts' own tokens."""
+def _tokens(batches: Iterator[pa.RecordBatch], end: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
+    """Per batch: codes and identities of its texts' tokens, each text after three end marks, and the places of the texts' own tokens.
+
+    The identity of a frequent word is its code, that of any other word its hash.
+    """
     for batch in batches:
         texts = [np.frombuffer(x, "<u2") for x in batch.column("codes").to_pylist()]
         lead = np.full(3, end, np.uint16)
         codes = np.concatenate([np.zeros(0, np.uint16), *(x for text in texts for x in (lead, text))]).astype(np.int64)
+        words = codes.astype(np.uint64)
+        words[codes == 0] = np.frombuffer(b"".join(batch.column("rare").to_pylist()), "<u8")
         own = np.ones(len(codes), bool)
         starts = np.cumsum([0, *(len(t) + 3 for t in texts)])[:-1]
         own[(starts[:, None] + np.arange(3)).ravel()] = False
-        yield batch, codes, np.flatnonzero(own)
+        yield batch, codes, words, np.flatnonzero(own)
+
+
+def _bucket_bits(tokens: int) -> int:
+    """Buckets grow with the root of the corpus; at the upper end their weights take 32 MB."""
+    return min(max(int(np.ceil(np.log2(4 * np.sqrt(tokens + 1)))), 14), 18)
 
 
 @dataclass(frozen=True)
@@ -106,11 +116,14 @@ class ClassModel:
     prior: np.ndarray
     weights: np.ndarray
 
-    def features(self, codes: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """Buckets of the context features of the tokens at ``at``."""
-        one, two, three = codes[at - 1], codes[at - 2], codes[at - 3]
-        keys = np.stack([one * 4, two * 4 + 1, three * 4 + 2, (one * 65_536 + two) * 4 + 3]).astype(np.uint64)
-        return ((keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - 14)).astype(np.uint16)
+    def features(self, codes: np.ndarray, words: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Buckets of the context features of the tokens at ``at``; in pairs, all rare words count as one."""
+        one, two, three = words[at - 1], words[at - 2], words[at - 3]
+        a, b, c, d, e = np.random.default_rng(5).integers(0, 2**63, 5, np.uint64) * np.uint64(2) + np.uint64(1)
+        pair = codes[at - 1].astype(np.uint64) * d + codes[at - 2].astype(np.uint64) * e
+        bits = len(self.weights).bit_length() - 1
+        keys = np.stack([one * a, two * b, three * c, pair]) >> np.uint64(64 - bits)
+        return keys.astype(np.uint16 if bits <= 16 else np.uint32)
 
     def class_scores(self, features: np.ndarray) -> np.ndarray:
         """Sum of each class's prior and weights; bounded steps keep its exponential in range."""
@@ -120,23 +133,37 @@ class ClassModel:
             scores += np.take(self.weights, bucket, axis=0)
         return scores
 
-    def gradient(self, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        """Observed and expected classes of each bucket, one after the other."""
-        seen, expected = np.zeros(BUCKETS * CLASSES), np.zeros((BUCKETS, CLASSES))
-        for _, codes, own in _codes(batches, self.end):
+    def observed(self, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        """Classes seen with each bucket, then how often each word code follows each class."""
+        seen, after = np.zeros(self.weights.size), np.zeros((self.end + 1) * CLASSES)
+        for _, codes, words, own in _tokens(batches, self.end):
             for start in range(0, len(own), CHUNK):
                 at = own[start:start + CHUNK]
-                features = self.features(codes, at)
                 truth = self.classes[codes[at]]
+                for bucket in self.features(codes, words, at):
+                    np.add.at(seen, bucket * np.int64(CLASSES) + truth, 1.0)
+                np.add.at(after, codes[at] * CLASSES + self.classes[codes[at - 1]], 1.0)
+        return np.concatenate([seen, after])
+
+    def expected(self, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        """Classes that the model expects with each bucket."""
+        sums = np.zeros(self.weights.shape)
+        for _, codes, words, own in _tokens(batches, self.end):
+            for start in range(0, len(own), CHUNK):
+                features = self.features(codes, words, own[start:start + CHUNK])
                 chances = np.exp(self.class_scores(features))
                 chances /= chances @ np.ones((CLASSES, 1), np.float32)
                 for bucket in features:
-                    np.add.at(seen, bucket * np.int64(CLASSES) + truth, 1.0)
                     order = np.argsort(bucket, kind="stable")
                     ordered = bucket[order]
                     starts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
-                    expected[ordered[starts]] += np.add.reduceat(np.take(chances, order, axis=0), starts, axis=0)
-        return np.concatenate([seen, expected.ravel()])
+                    sums[ordered[starts]] += np.add.reduceat(np.take(chances, order, axis=0), starts, axis=0)
+        return sums.ravel()
+
+    def moved(self, seen: np.ndarray, expected: np.ndarray) -> ClassModel:
+        """The model after a step by the gradient, scaled by how often each feature could speak."""
+        step = np.clip(np.log((seen + 1) / (expected + 1)), -4, 4)
+        return replace(self, weights=(self.weights + RATE * step).astype(np.float32))
 
 
 def _word_classes(profiles: np.ndarray, counts: np.ndarray, rounds: int = 12) -> np.ndarray:
@@ -154,7 +181,7 @@ def _word_classes(profiles: np.ndarray, counts: np.ndarray, rounds: int = 12) ->
 
 
 def _encode(words: np.ndarray, end: int):
-    """Texts as codes of frequent words, with the hashes and counts of their other words."""
+    """Texts as codes of frequent words, with the hashes of their other words in order."""
     order = np.argsort(words)
     ordered = words[order]
 
@@ -163,33 +190,27 @@ def _encode(words: np.ndarray, end: int):
             hashes, first = hashed_words(batch.column("text"))
             at = np.minimum(np.searchsorted(ordered, hashes), len(ordered) - 1)
             codes = np.where(ordered[at] == hashes, order[at] + 1, 0).astype("<u2")  # 0: not frequent
-            rare = np.flatnonzero(codes == 0)
-            text = np.searchsorted(first, rare, "right") - 1
-            by = np.lexsort([hashes[rare], text])
-            text, hashes = text[by], hashes[rare][by]
-            starts = np.flatnonzero(np.concatenate([[True], (text[1:] != text[:-1]) | (hashes[1:] != hashes[:-1])])) if len(text) else by
-            times = np.diff(np.concatenate([starts, [len(text)]]))
-            offsets = np.searchsorted(text[starts], np.arange(batch.num_rows + 1)).astype(np.int32)
+            rare = codes == 0
+            others, cuts = hashes[rare], np.concatenate([[0], np.cumsum(rare)])[first]
             close = np.array([end], "<u2").tobytes()
             yield pa.RecordBatch.from_pydict({
-                "doc_id": batch.column("doc_id"), "learn": batch.column("learn"),
+                "row": batch.column("row"), "doc_id": batch.column("doc_id"), "learn": batch.column("learn"),
                 "codes": pa.array([codes[i:j].tobytes() + close for i, j in zip(first[:-1], first[1:])], pa.binary()),
-                "words": pa.ListArray.from_arrays(offsets, pa.array(hashes[starts].view(np.int64))),
-                "times": pa.ListArray.from_arrays(offsets, pa.array(times.astype(np.int64)))})
+                "rare": pa.array([others[i:j].tobytes() for i, j in zip(cuts[:-1], cuts[1:])], pa.binary())})
     return encode
 
 
 def language_scores(documents: DataFrame) -> DataFrame:
     """Log10 probability of every text under a model of the texts marked ``learn``.
 
-    ``documents`` has doc_id (unique), text (null: empty) and learn (boolean);
+    ``documents`` has doc_id (repeated rows are scored each), text (null: empty) and learn (boolean);
     other columns are ignored.  A text is its words (A-Z in lower case) and one
     end mark.  Returns doc_id, n_tokens, n_known (tokens that the training texts
     hold), train_tokens, base_score (words by their smoothed counts alone) and
     score (the model).  All words unknown to the training texts count as one.
     Without training texts every token is unknown.
     """
-    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce("learn", F.lit(False)).alias("learn"))
+    texts = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce("learn", F.lit(False)).alias("learn"))
     counts = cut_lineage(texts.where("learn").select("text").mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
     # Words by the eighth of a power of two that their count reaches: a few hundred rows.
     sizes = counts.groupBy(F.floor(F.log2("n") * 8).cast("int").alias("size")).agg(
@@ -208,12 +229,12 @@ def language_scores(documents: DataFrame) -> DataFrame:
     end = len(words) + 1
     n = np.concatenate([[total - n.sum() - ends], n, [ends]])  # by code: rare words, frequent words, end
     coded = cut_lineage(texts.mapInArrow(_encode(words if len(words) else np.zeros(1, np.uint64), end),
-                                         "doc_id long, learn boolean, codes binary, words array<long>, times array<long>"))
-    train = coded.where("learn").select("codes")
+                                         "row long, doc_id long, learn boolean, codes binary, rare binary"))
+    train = coded.where("learn").select("codes", "rare")
 
     def profile(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         found = np.zeros((end + 1) * PROFILE, np.int64)
-        for _, codes, own in _codes(batches, end):
+        for _, codes, _, own in _tokens(batches, end):
             for back in (1, 2, 3):
                 near = codes[own - back] - 1
                 good = (near >= 0) & (near < min(PROFILE, end - 1))
@@ -224,44 +245,65 @@ def language_scores(documents: DataFrame) -> DataFrame:
     classes = np.zeros(end + 1, np.int64)
     classes[1:] = _word_classes(profiles[1:], n[1:])
     size = np.bincount(classes, n, CLASSES) + 0.5
-    model = ClassModel(end, classes, np.log(size / size.sum()).astype(np.float32), np.zeros((BUCKETS, CLASSES), np.float32))
-    for _ in range(STEPS):
-        seen, expected = sum_over_tasks(train, model.gradient, 2 * BUCKETS * CLASSES).reshape(2, BUCKETS, CLASSES)
-        step = np.clip((seen - expected) / (expected + 1), -2, 2)  # scaled by how often the feature could speak
-        model = ClassModel(end, classes, model.prior, (model.weights + RATE * step).astype(np.float32))
-
-    with np.errstate(divide="ignore"):
-        inside = np.log10(np.maximum(n, 0.5) / size[classes])
+    buckets = 1 << _bucket_bits(total)
+    model = ClassModel(end, classes, np.log(size / size.sum()).astype(np.float32), np.zeros((buckets, CLASSES), np.float32))
+    seen, after = np.split(sum_over_tasks(train, model.observed, (buckets + end + 1) * CLASSES).reshape(-1, CLASSES), [buckets])
+    # Without weights the model expects the classes' shares, so the first step needs no pass of its own.
+    model = model.moved(seen, seen.sum(1, keepdims=True) * np.exp(model.prior))
+    for _ in range(STEPS - 1):
+        model = model.moved(seen, sum_over_tasks(train, model.expected, buckets * CLASSES).reshape(-1, CLASSES))
+
+    # A word's share of its class: its counts after the class before it, filled up by its share in all places.
+    pairs = np.zeros((CLASSES, CLASSES))
+    np.add.at(pairs, classes, after)
+    share = np.maximum(n, 0.5) / size[classes]
+    inside = np.log10((after + FILL * share[:, None]) / (pairs[classes] + FILL))
     inside[0] = 0  # the rare words' shares come from the table
     base = np.log10(n + SMOOTH)
     base[0] = 0
     floor = float(np.log10(total + SMOOTH * (known + 1)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, codes, own in _codes(batches, end):
+        for batch, codes, words, own in _tokens(batches, end):
             chance = np.zeros(len(own))
             for start in range(0, len(own), CHUNK):
                 at = own[start:start + CHUNK]
-                scores = model.class_scores(model.features(codes, at))
+                scores = model.class_scores(model.features(codes, words, at))
                 chance[start:start + CHUNK] = scores[np.arange(len(at)), classes[codes[at]]] - np.log(np.exp(scores).sum(1))
             lengths = pc.binary_length(batch.column("codes")).to_numpy() // 2
             starts, found = np.cumsum(lengths) - lengths, codes[own]
             sums = [np.add.reduceat(x, starts) if len(starts) else np.zeros(0) for x in (
-                (found > 0).astype(np.int64) * (n[found] > 0), base[found] - floor, chance / np.log(10) + inside[found])]
-            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "n_tokens": lengths.astype(np.int64), "n_known": sums[0].astype(np.int64), "base_score": sums[1], "score": sums[2]})
-
-    frequent = coded.select("doc_id", "codes").mapInArrow(score, "doc_id long, n_tokens long, n_known long, base_score double, score double")
+                (found > 0).astype(np.int64) * (n[found] > 0), base[found] - floor,
+                chance / np.log(10) + inside[found, classes[codes[own - 1]]])]
+            yield pa.RecordBatch.from_pydict({
+                "row": batch.column("row"), "doc_id": batch.column("doc_id"), "n_tokens": lengths.astype(np.int64),
+                "n_known": sums[0].astype(np.int64), "base_score": sums[1], "score": sums[2]})
+
+    def rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, codes, words, _ in _tokens(batches, end):
+            at = np.flatnonzero(codes == 0)
+            rows = np.repeat(batch.column("row").to_numpy(), pc.binary_length(batch.column("rare")).to_numpy() // 8)
+            yield pa.RecordBatch.from_pydict({"row": rows, "word": words[at].view(np.int64), "class": classes[codes[at - 1]].astype(np.int32)})
+
+    frequent = coded.mapInArrow(score, "row long, doc_id long, n_tokens long, n_known long, base_score double, score double")
+    listed = coded.select("row", "learn", "codes", "rare")
+    # One row per rare word of the training texts: its count, and its counts by the class before it.
+    table = (listed.where("learn").mapInArrow(rare_words, "row long, word long, class int")
+             .groupBy("word", "class").agg(F.count("*").alias("n"))
+             .groupBy("word").agg(F.sum("n").alias("n"), F.map_from_entries(F.collect_list(F.struct("class", "n"))).alias("after")))
     # Of the class of rare words, unknown ones get what is taken off each known one.
-    off, rare_words = 0.5, max(known - len(words) - (ends > 0), 1)
-    share = F.when(F.col("n") > 0, F.col("n") - off).otherwise(off * rare_words) / float(max(n[0], off * rare_words))
-    rare = (coded.select("doc_id", F.explode(F.arrays_zip("words", "times")).alias("w")).select("doc_id", F.col("w.words").alias("word"), F.col("w.times").alias("times"))
-            .join(counts, "word", "left").select("doc_id", "times", F.coalesce("n", F.lit(0)).alias("n"))
-            .groupBy("doc_id").agg(
-                F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("more_known"),
-                F.sum(F.col("times") * F.log10(F.col("n") + SMOOTH)).alias("more_base"),
-                F.sum(F.col("times") * F.log10(share)).alias("more_score")))
+    off, rare_words_known = 0.5, max(known - len(words) - (ends > 0), 1)
+    share = F.when(F.col("n") > 0, F.col("n") - off).otherwise(off * rare_words_known) / float(max(n[0], off * rare_words_known))
+    here = F.coalesce(F.col("after")[F.col("class")], F.lit(0))
+    places = F.element_at(F.array(*[F.lit(float(x)) for x in after[0]]), F.col("class") + 1)
+    rare = (listed.mapInArrow(rare_words, "row long, word long, class int").join(table, "word", "left")
+            .select("row", F.coalesce("n", F.lit(0)).alias("n"), here.alias("here"), places.alias("places"))
+            .groupBy("row").agg(
+                F.sum((F.col("n") > 0).cast("long")).alias("more_known"),
+                F.sum(F.log10(F.col("n") + SMOOTH)).alias("more_base"),
+                F.sum(F.log10((F.col("here") + FILL * share) / (F.col("places") + FILL))).alias("more_score")))
     plus = lambda a, b: (F.col(a) + F.coalesce(b, F.lit(0))).alias(a)
-    return frequent.join(rare, "doc_id", "left").select(
+    return frequent.join(rare, "row", "left").select(
         "doc_id", "n_tokens", plus("n_known", "more_known"), F.lit(total).cast("long").alias("train_tokens"),
         plus("base_score", "more_base"), plus("score", "more_score"))
 

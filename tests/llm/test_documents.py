@@ -147,6 +147,17 @@ def test_language_scores(documents, rows):
         assert got[i].base_score == pytest.approx(base) and got[i].score < 0
 
 
+def test_rare_words_speak_for_what_follows(make_documents):
+    rows = [(i, f"the {a} day and the {b} day") for i, (a, b) in enumerate([("warm", "cold"), ("cold", "warm")] * 20)]
+    rows += [(i, "zeta the") for i in (100, 101)] + [(i, "iota day") for i in (102, 103)]  # too few to be frequent
+    asked = [(200, "zeta the"), (201, "iota the"), (202, "iota day"), (203, "zeta day"), (204, "zeta the"), (204, "zeta the")]
+    got = language_model.language_scores(make_documents(rows + asked).withColumn("learn", F.col("doc_id") < 200)).where("doc_id >= 200").collect()
+    score = {r.doc_id: r.score for r in got}
+    assert score[200] > score[201] and score[202] > score[203]
+    assert len(got) == 6 and {r.base_score for r in got} == {got[0].base_score}
+    assert all(r.score == pytest.approx(score[200]) for r in got if r.doc_id == 204)  # repeated rows are scored each
+
+
 def test_quality_rules_find_shouting(spark):
     rng = random.Random(1)
     rows = [(" ".join(w.upper() if i % 3 == 0 else w for w in rng.choices(["abc", "de", "fghi"], k=rng.randint(4, 60))), int(i % 3 > 0)) for i in range(300)]
