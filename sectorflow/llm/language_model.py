@@ -161,7 +161,7 @@ class ClassModel:
         return sums.ravel()
 
     def moved(self, seen: np.ndarray, expected: np.ndarray) -> ClassModel:
-        """The model after a step by the gradient, scaled by how often each feature could speak."""
+        """The model after a step up the gradient, as long as the log ratio of seen to expected classes."""
         step = np.clip(np.log((seen + 1) / (expected + 1)), -4, 4)
         return replace(self, weights=(self.weights + RATE * step).astype(np.float32))
 
