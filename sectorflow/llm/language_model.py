@@ -2,13 +2,14 @@
 
 Frequent words belong to classes of words with like neighbours; all rarer words,
 and words never seen, form one class more.  The probability of a word is that of
-its class after the words before it, times the word's share of its class after
-the class of the word before.  The class comes from a softmax over hashed
-features of the context: each of the three previous words by itself (with gaps)
-and the pair right before; single rare words count there by their hash, like all others.
-Its weights are trained by synchronous gradient steps, each summed over all
-training texts.  Word counts cover the whole training corpus; those of rare words,
-whose number has no bound, stay in a table and are joined, never sent around whole.
+its class after the words before it, times the word's share of its class: for a
+frequent word its share after the class of the word before, for a rare one its
+share overall.  The class comes from a softmax over hashed features of the
+context: each of the three previous words by itself (with gaps), rare ones too,
+and the pair right before.  The softmax's weights are trained by synchronous
+gradient steps, each summed over all training texts.  Word counts cover the whole
+training corpus; those of rare words, whose number has no bound, stay in a table
+and are joined, never sent around whole.
 """
 
 from __future__ import annotations
@@ -90,7 +91,7 @@ def _tokens(batches: Iterator[pa.RecordBatch], end: int) -> Iterator[tuple[pa.Re
 
     The identity of a frequent word is its code, that of any other word its hash.
     """
-    for batch in batches:
+    for batch in batch_slices(batches, "codes"):
         texts = [np.frombuffer(x, "<u2") for x in batch.column("codes").to_pylist()]
         lead = np.full(3, end, np.uint16)
         codes = np.concatenate([np.zeros(0, np.uint16), *(x for text in texts for x in (lead, text))]).astype(np.int64)
@@ -280,28 +281,22 @@ def language_scores(documents: DataFrame) -> DataFrame:
                 "n_known": sums[0].astype(np.int64), "base_score": sums[1], "score": sums[2]})
 
     def rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, codes, words, _ in _tokens(batches, end):
-            at = np.flatnonzero(codes == 0)
-            rows = np.repeat(batch.column("row").to_numpy(), pc.binary_length(batch.column("rare")).to_numpy() // 8)
-            yield pa.RecordBatch.from_pydict({"row": rows, "word": words[at].view(np.int64), "class": classes[codes[at - 1]].astype(np.int32)})
+        for batch in batch_slices(batches, "rare"):
+            found = batch.column("rare")
+            yield pa.RecordBatch.from_pydict({
+                "row": np.repeat(batch.column("row").to_numpy(), pc.binary_length(found).to_numpy() // 8),
+                "word": np.frombuffer(b"".join(found.to_pylist()), "<i8")})
 
     frequent = coded.mapInArrow(score, "row long, doc_id long, n_tokens long, n_known long, base_score double, score double")
-    listed = coded.select("row", "learn", "codes", "rare")
-    # One row per rare word of the training texts: its count, and its counts by the class before it.
-    table = (listed.where("learn").mapInArrow(rare_words, "row long, word long, class int")
-             .groupBy("word", "class").agg(F.count("*").alias("n"))
-             .groupBy("word").agg(F.sum("n").alias("n"), F.map_from_entries(F.collect_list(F.struct("class", "n"))).alias("after")))
     # Of the class of rare words, unknown ones get what is taken off each known one.
     off, rare_words_known = 0.5, max(known - len(words) - (ends > 0), 1)
     share = F.when(F.col("n") > 0, F.col("n") - off).otherwise(off * rare_words_known) / float(max(n[0], off * rare_words_known))
-    here = F.coalesce(F.col("after")[F.col("class")], F.lit(0))
-    places = F.element_at(F.array(*[F.lit(float(x)) for x in after[0]]), F.col("class") + 1)
-    rare = (listed.mapInArrow(rare_words, "row long, word long, class int").join(table, "word", "left")
-            .select("row", F.coalesce("n", F.lit(0)).alias("n"), here.alias("here"), places.alias("places"))
+    rare = (coded.select("row", "rare").mapInArrow(rare_words, "row long, word long").join(counts, "word", "left")
+            .select("row", F.coalesce("n", F.lit(0)).alias("n"))
             .groupBy("row").agg(
                 F.sum((F.col("n") > 0).cast("long")).alias("more_known"),
                 F.sum(F.log10(F.col("n") + SMOOTH)).alias("more_base"),
-                F.sum(F.log10((F.col("here") + FILL * share) / (F.col("places") + FILL))).alias("more_score")))
+                F.sum(F.log10(share)).alias("more_score")))
     plus = lambda a, b: (F.col(a) + F.coalesce(b, F.lit(0))).alias(a)
     return frequent.join(rare, "row", "left").select(
         "doc_id", "n_tokens", plus("n_known", "more_known"), F.lit(total).cast("long").alias("train_tokens"),
