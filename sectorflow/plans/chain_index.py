@@ -1,4 +1,4 @@
-"""A sector index that compares like with like, and a momentum test built on it.
+"""A sector index that compares like with like, with a momentum test and yearly figures built on it.
 
 A plain sum of caps jumps when a member joins, leaves or misses a delivery.
 The chained index only compares, from one of the sector's days to the next, the
@@ -22,6 +22,7 @@ from sectorflow.sources.raw import Tables
 
 # A cap more than this many times the one before, or the other way round, is taken for a unit error.
 MOST_CHANGE = 10
+PERFORMANCE_DAY = dt.date(2024, 12, 31)
 
 
 def _matched_sums(rows: DataFrame, *keys: str) -> DataFrame:
@@ -110,6 +111,43 @@ def sector_momentum_backtest(members: DataFrame, listings: DataFrame, stock_caps
             .select("month", "n_held", "ret", "index_ret", F.product(1 + F.col("ret") / 100).over(up_to).alias("value")))
 
 
+def sector_performance(members: DataFrame, listings: DataFrame, stock_caps: DataFrame, index_quotes: DataFrame,
+                       as_of: dt.date | str = PERFORMANCE_DAY, index: str = MAIN_INDEX) -> DataFrame:
+    """Past returns, volatility and worst fall of every sector's chained index, and of the market index, at ``as_of``.
+
+    Returns go back 1, 3 and 12 calendar months from ``as_of`` to the last day on or before then; without one they
+    are NULL.  volatility (standard deviation of the daily changes) and max_fall (the largest fall from a level to a
+    later one) cover the year's days.  All are in percent, rounded to 6 places.  Series without a day in the last
+    12 months are left out.  The market index appears under its own code.  Columns: bk_code, last_date, ret_1m,
+    ret_3m, ret_1y, volatility, max_fall.
+    """
+    as_of = F.lit(as_date(as_of))
+    market = index_series(index_quotes, index).where("close > 0").select(
+        F.lit(index.strip().upper()).alias("bk_code"), "trade_date", F.col("close").cast("double").alias("level"))
+    levels = (sector_chain_index(members, listings, stock_caps).select("bk_code", "trade_date", "level")
+              .union(market).where(F.col("trade_date") <= as_of))
+    # All windows are keyed by series and hold its days, so the levels are shuffled once.
+    whole = Window.partitionBy("bk_code")
+    w = whole.orderBy("trade_date")
+    so_far = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    point = F.struct("trade_date", "level")
+    bases = {f"base_{k}": F.max(F.when(F.col("trade_date") <= F.add_months(as_of, -k), point)).over(whole) for k in (1, 3, 12)}
+    year = (levels.withColumns(bases | {"last": F.max(point).over(whole)})
+            .where((F.col("last.trade_date") > F.add_months(as_of, -12))
+                   & (F.col("base_12").isNull() | (F.col("trade_date") >= F.col("base_12.trade_date"))))
+            .withColumns({"change": (F.col("level") / F.lag("level").over(w) - 1) * 100,
+                          "fall": (1 - F.col("level") / F.max("level").over(so_far)) * 100}))
+
+    def since(months):
+        base = F.col(f"base_{months}")
+        return F.when(base["trade_date"] < F.col("last.trade_date"), F.round((F.col("last.level") / base["level"] - 1) * 100, 6))
+
+    return (year.groupBy("bk_code", "last", *bases)
+            .agg(F.round(F.stddev_samp("change"), 6).alias("volatility"), F.round(F.max("fall"), 6).alias("max_fall"))
+            .select("bk_code", F.col("last.trade_date").alias("last_date"), since(1).alias("ret_1m"), since(3).alias("ret_3m"),
+                    since(12).alias("ret_1y"), "volatility", "max_fall"))
+
+
 # --- jobs --------------------------------------------------------------------------------
 
 def sector_chain_index_job(spark: SparkSession, root: str) -> DataFrame:
@@ -120,3 +158,8 @@ def sector_chain_index_job(spark: SparkSession, root: str) -> DataFrame:
 def sector_momentum_backtest_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return sector_momentum_backtest(t.members, t.listings, t.stock_caps, t.index_quotes)
+
+
+def sector_performance_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return sector_performance(t.members, t.listings, t.stock_caps, t.index_quotes)

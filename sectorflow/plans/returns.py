@@ -47,12 +47,12 @@ def member_weights(members: DataFrame, listings: DataFrame, stock_caps: DataFram
     return _weights(listed, latest_caps(stock_caps, as_date(start)), start, sector_names(members))
 
 
-def _weighted_days(members: DataFrame, listings: DataFrame, stock_caps: DataFrame, stock_quotes: DataFrame,
+def quoted_members(members: DataFrame, listings: DataFrame, stock_caps: DataFrame, stock_quotes: DataFrame,
                    start: dt.date | str) -> DataFrame:
-    """Per sector and day > start: total cap, sum of weight times return (not rounded), and number of quoted members.
+    """Every member's cap per day > start with its weight, its sector's cap (bk_mv) and its quote's pct_chg.
 
-    Quotes are left-joined to the caps with a match marker while there is one row per security and day, before each
-    row fans out to its sectors.  The weighted sum and the count then come from one aggregate.
+    Quotes are left-joined to the caps with a match marker (quoted) while there is one row per security and day,
+    before each row fans out to its sectors.
     """
     listed = listed_members_of(members, listings)
     caps = latest_caps(stock_caps, as_date(start))
@@ -60,8 +60,13 @@ def _weighted_days(members: DataFrame, listings: DataFrame, stock_caps: DataFram
     quotes = (latest_quotes(stock_quotes, as_date(start))
               .select("ts_code", "trade_date", "pct_chg", F.lit(1).alias("quoted")))
     rows = member_caps(listed, caps.join(quotes, ["ts_code", "trade_date"], "left"), start, False, "pct_chg", "quoted")
-    return (rows.join(totals, ["bk_code", "trade_date"])
-            .withColumn("weight", weight("total_mv", "bk_mv"))
+    return rows.join(totals, ["bk_code", "trade_date"]).withColumn("weight", weight("total_mv", "bk_mv"))
+
+
+def _weighted_days(members: DataFrame, listings: DataFrame, stock_caps: DataFrame, stock_quotes: DataFrame,
+                   start: dt.date | str) -> DataFrame:
+    """Per sector and day > start: total cap, sum of weight times return (not rounded), and number of quoted members."""
+    return (quoted_members(members, listings, stock_caps, stock_quotes, start)
             .groupBy("bk_code", "trade_date")
             .agg(F.first("bk_mv").alias("total_mv"),
                  F.sum(F.col("pct_chg") * F.col("weight")).alias("wsum"),

@@ -7,10 +7,10 @@ import os
 import pytest
 from oracle import compare
 
-from sectorflow.plans import activity, chain_index, comovement, extract, feeds, market, membership, overlays
-from sectorflow.plans import reference_sql, reference_sql_names, returns
+from sectorflow.plans import activity, attribution, chain_index, comovement, extract, feeds, market, membership, overlays
+from sectorflow.plans import reference_sql, reference_sql_names, repair, returns
 
-MODULES = [activity, chain_index, comovement, extract, feeds, market, membership, overlays, returns]
+MODULES = [activity, attribution, chain_index, comovement, extract, feeds, market, membership, overlays, repair, returns]
 
 
 def job(name):
