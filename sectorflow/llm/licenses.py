@@ -5,9 +5,10 @@ learns the families from their usual notices, and an unknown class from
 paragraphs that neither name a licence nor agree with a notice, and from
 sentences that merely mention one.  The unknown class is then calibrated on
 further such paragraphs of the corpus.  A prediction counts as confirmed when the
-paragraph agrees with a notice of that family.  Everything runs as DataFrame
-operations: few n-grams carry weight, so joining them drops nearly all words of a
-corpus at once.
+paragraph agrees with a notice of that family; licence terms that agree with none
+are reported as another licence instead of under a wrong name.  Everything runs as
+DataFrame operations: few n-grams carry weight, so joining them drops nearly all
+words of a corpus at once.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from sectorflow.llm.common import cut_lineage, read_table, written
 
 UNKNOWN = "unknown"
+OTHER = "other"  # states a licence, but none of those below
 # Usual notices by family; the unknown ones mention licences without granting one.
 NOTICES = {
     "apache": ["Licensed under the Apache License, Version 2.0.",
@@ -33,6 +35,20 @@ NOTICES = {
     "gpl": ["This work is licensed under the GNU General Public License, version 3.",
             "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License",
             "SPDX-License-Identifier: GPL-3.0-or-later"],
+    "lgpl": ["This library is licensed under the GNU Lesser General Public License, version 2.1.",
+             "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License",
+             "SPDX-License-Identifier: LGPL-2.1-or-later"],
+    "agpl": ["This work is licensed under the GNU Affero General Public License, version 3.",
+             "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License",
+             "SPDX-License-Identifier: AGPL-3.0-or-later"],
+    "mozilla": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+                "Licensed under the Mozilla Public License, version 2.0.", "SPDX-License-Identifier: MPL-2.0"],
+    "boost": ["Distributed under the Boost Software License, Version 1.0.", "SPDX-License-Identifier: BSL-1.0"],
+    "isc": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+            "Released under the ISC License.", "SPDX-License-Identifier: ISC"],
+    "public-domain": ["This is free and unencumbered software released into the public domain.",
+                      "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
+                      "This work is dedicated to the public domain under CC0 1.0 Universal.", "SPDX-License-Identifier: CC0-1.0"],
     "bsd": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
             "Use of this source code is governed by a BSD-style license.", "SPDX-License-Identifier: BSD-3-Clause"],
     "creative-commons": ["Licensed under CC BY-NC 4.0.", "Licensed under CC BY-SA 4.0.", "Licensed under CC BY 4.0.",
@@ -49,11 +65,17 @@ GRAMS = 3
 BACKGROUND_DOCUMENTS = 400  # sampled texts that show what is no licence; half of them calibrate
 FALSE_ALARMS = 0.001
 AGREEMENT = 0.6
+# A line break inside a sentence, with a comment mark where the next line has one.
+WRAP = r"(?<![.!?:;\s])[ \t]*\r?\n[ \t]*(?:(?:[#*;%]+|//+|--)[ \t]+)?(?=[\p{Ll}(])"
 
 
 def paragraphs(documents: DataFrame) -> DataFrame:
-    """(doc_id, paragraph, text, words) of every line with a word; null texts have none."""
-    lines = documents.select("doc_id", F.posexplode(F.split("text", "[\\n\\r]+")).alias("paragraph", "text"))
+    """(doc_id, paragraph, text, words) of every paragraph with a word; null texts have none.
+
+    A line is a paragraph, together with the lines that go on with its sentence: those that begin with a small letter
+    or a bracket after a line without a closing mark.
+    """
+    lines = documents.select("doc_id", F.posexplode(F.split(F.regexp_replace("text", WRAP, " "), "[\\n\\r]+")).alias("paragraph", "text"))
     return lines.withColumn("words", F.array_remove(F.split(F.lower("text"), "[^\\p{L}\\p{N}]+"), "")).where(F.size("words") > 0)
 
 
@@ -142,8 +164,10 @@ def fit(documents: DataFrame, background: int = BACKGROUND_DOCUMENTS) -> Licence
 
 
 def licence_paragraphs(documents: DataFrame, model: LicenceModel | None = None) -> DataFrame:
-    """Paragraphs that state a licence: doc_id, paragraph (its number), family, probability, agreement, confirmed, text.
+    """Paragraphs that state a licence: doc_id, paragraph (its number), family, nearest, probability, agreement, confirmed, text.
 
+    ``nearest`` is the family that the classifier finds likeliest.  ``family`` is the same if a notice of that family
+    confirms it, and 'other' if not.
     ``documents`` has doc_id (unique, not null) and text; other columns are
     ignored.  ``agreement`` is the largest share of word runs that the paragraph
     has in common with a notice of the family, in relation to the shorter of
@@ -159,9 +183,10 @@ def licence_paragraphs(documents: DataFrame, model: LicenceModel | None = None)
     texts = found.join(lines, keys).withColumn("grams", grams(F.col("words")))
     notices = _notices(documents.sparkSession).select("label", grams(F.col("words")).alias("known"))
     names = F.array(*map(F.lit, FAMILIES))
+    confirmed, nearest = F.col("agreement") >= AGREEMENT, F.element_at(names, F.col("label") + 1)
     return (texts.join(F.broadcast(notices), "label").groupBy(*keys, "label", "probability", "text").agg(F.max(_agreement("grams", "known")).alias("agreement"))
-            .select(*keys, F.element_at(names, F.col("label") + 1).alias("family"), "probability", "agreement",
-                    (F.col("agreement") >= AGREEMENT).alias("confirmed"), "text"))
+            .select(*keys, F.when(confirmed, nearest).otherwise(OTHER).alias("family"), nearest.alias("nearest"), "probability", "agreement",
+                    confirmed.alias("confirmed"), "text"))
 
 
 def document_licences(spark: SparkSession, root: str) -> DataFrame:

@@ -183,10 +183,28 @@ def test_common_licence_headers_are_no_background(make_documents):
     rows = [(i, ([mit, bsd][i % 2] + "\n" if i % 3 == 0 else "") + f"some plain words about number {i}\nand a second line of them\nthe end") for i in range(120)]
     rows += [(200, "plain words\nAll rights reserved."), (201, "No part of this publication may be reproduced without prior written permission of the publisher.")]
     got = {(r.doc_id, r.paragraph): r.family for r in licenses.licence_paragraphs(make_documents(rows)).where("confirmed").collect()}
-    expected = {(i, k): ["mit", "bsd"][i % 2] for i in range(0, 120, 3) for k in (0, 1)}
+    expected = {(i, 0): ["mit", "bsd"][i % 2] for i in range(0, 120, 3)}  # the header's lines form one paragraph
     assert got == expected | {(200, 1): "reserved", (201, 0): "reserved"}
 
 
+def test_wrapped_and_unlisted_licences(make_documents):
+    plain = [(i, f"Some plain words about number {i}.\nThe software was discussed in public, and everyone had permission to speak.") for i in range(60)]
+    notices = {  # wordings that are not among the model's own notices
+        100: ("gpl", "# This program is free software; you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by\n"
+                     "# the Free Software Foundation, either version 2 of the License, or\n# (at your option) any later version."),
+        101: ("lgpl", "This file is free software; you can redistribute it under the terms of the GNU Lesser General Public License."),
+        102: ("mozilla", "This file is subject to the terms of the Mozilla Public License, v. 2.0."),
+        103: ("boost", "Distributed under the Boost Software License, Version 1.0. (See accompanying file)"),
+        104: ("isc", "Permission to use, copy, modify, and distribute this software for any purpose\nwith or without fee is hereby granted, provided that"),
+        105: ("public-domain", "To the extent possible under law, the person who associated CC0 with this work has waived all copyright and related rights."),
+        106: ("other", "Licensed under the Eclipse Public License, as found in the file of that name."),
+        107: ("other", "This font is licensed under the SIL Open Font License."),
+    }
+    rows = plain + [(i, "Words.\n" + text) for i, (_, text) in notices.items()] + [(200, "Your driving license is due.\nHe paid the license fee.")]
+    got = {(r.doc_id, r.paragraph): r.family for r in licenses.licence_paragraphs(make_documents(rows)).collect()}
+    assert got == {(i, 1): family for i, (family, _) in notices.items()}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert exact_dedup.exact_duplicates(none).isEmpty()
