@@ -65,8 +65,10 @@ GRAMS = 3
 BACKGROUND_DOCUMENTS = 400  # sampled texts that show what is no licence; half of them calibrate
 FALSE_ALARMS = 0.001
 AGREEMENT = 0.6
-# A line break inside a sentence, with a comment mark where the next line has one.
-WRAP = r"(?<![.!?:;\s])[ \t]*\r?\n[ \t]*(?:(?:[#*;%]+|//+|--)[ \t]+)?(?=[\p{Ll}(])"
+# Line breaks after a closing mark or a blank line, or before anything but a small letter or a bracket (which may
+# follow a comment mark).  The other ones are inside a sentence.
+BREAK = (r"[\n\r]++(?:(?<=[.!?:;\n][ \t]{0,99}(?:\r\n|[\r\n]))"
+         r"|(?![ \t]*(?:(?:[#*;%]+|//+|--)[ \t]+)?[\p{Ll}(]))")
 
 
 def paragraphs(documents: DataFrame) -> DataFrame:
@@ -75,7 +77,7 @@ def paragraphs(documents: DataFrame) -> DataFrame:
     A line is a paragraph, together with the lines that go on with its sentence: those that begin with a small letter
     or a bracket after a line without a closing mark.
     """
-    lines = documents.select("doc_id", F.posexplode(F.split(F.regexp_replace("text", WRAP, " "), "[\\n\\r]+")).alias("paragraph", "text"))
+    lines = documents.select("doc_id", F.posexplode(F.split("text", BREAK)).alias("paragraph", "text"))
     return lines.withColumn("words", F.array_remove(F.split(F.lower("text"), "[^\\p{L}\\p{N}]+"), "")).where(F.size("words") > 0)
 
 
