@@ -8,7 +8,7 @@ For sector b, member security i and day t:
 Weights use the same day's caps and are not rescaled when a member has no
 quote that day, so they need not sum to one (see weight_sum_audit).
 The per-day sector total is a sum keyed by (sector, day), combined map-side,
-and joined back to the member rows; no window is keyed by sector alone.
+and joined back to the members a month at a time; no window is keyed by sector alone.
 """
 
 from __future__ import annotations
@@ -28,23 +28,39 @@ DEFAULT_EXCLUSIVE_START = dt.date(2023, 1, 2)
 MAIN_INDEX = "000001.SH"
 
 
-def _weights(listed: DataFrame, caps: DataFrame, start, names: DataFrame) -> DataFrame:
-    rows = member_caps(listed, caps, start, inclusive=False).withColumnRenamed("total_mv", "stock_mv")
-    totals = (rows.groupBy("bk_code", "trade_date")
-              .agg(F.sum("stock_mv").cast(CAP).alias("bk_mv")))
-    stock_names = listed.select("bk_code", "ts_code", "stock_name")
-    return (rows.join(totals, ["bk_code", "trade_date"])
-            .join(stock_names, ["bk_code", "ts_code"])
-            .join(names, "bk_code")
-            .select("bk_code", "bk_name", "ts_code", "stock_name", "trade_date", "stock_mv", "bk_mv",
-                    weight("stock_mv", "bk_mv").alias("weight")))
+def _weighted(listed: DataFrame, caps: DataFrame, totals: DataFrame, start: dt.date | str,
+              others: tuple[str, ...] = (), names: tuple[str, ...] = ()) -> DataFrame:
+    """Every member's cap per day > start, with its sector's cap of that day (bk_mv) and its share of it (weight).
+
+    Columns ``others`` of the caps and ``names`` of the listed members are kept.  A security's days travel to its
+    sectors as arrays of one month each, so codes and names are shuffled once a month instead of once a day, and the
+    sectors' totals, which are few, are the hashed side: no member row is sorted.
+    """
+    values = ["trade_date", "total_mv", *others]
+    month = F.trunc("trade_date", "month").alias("month")
+    months = (caps.where(F.col("trade_date") > F.lit(as_date(start)))
+              .withColumn("total_mv", cap_in_100m("total_mv"))
+              .groupBy("ts_code", month).agg(F.collect_list(F.struct(*values)).alias("days"))
+              .select("ts_code", "month", *[F.col(f"days.{v}").alias(v) for v in values]))
+    sector_months = (totals.groupBy("bk_code", month)
+                     .agg(F.map_from_entries(F.collect_list(F.struct("trade_date", "total_mv"))).alias("totals")))
+    days = F.transform(F.arrays_zip(*values),
+                       lambda day: day.withField("bk_mv", F.try_element_at("totals", day["trade_date"])))
+    return (months.join(listed.select("bk_code", "ts_code", *names), "ts_code")
+            .join(sector_months.hint("shuffle_hash"), ["bk_code", "month"])
+            .select("bk_code", "ts_code", *names, F.inline(days))
+            .withColumn("weight", weight("total_mv", "bk_mv")))
 
 
 def member_weights(members: DataFrame, listings: DataFrame, stock_caps: DataFrame,
                    start: dt.date | str = DEFAULT_EXCLUSIVE_START) -> DataFrame:
     """Each listed member security's share of its sector's same-day cap (days > start)."""
     listed = listed_members_of(members, listings)
-    return _weights(listed, latest_caps(stock_caps, as_date(start)), start, sector_names(members))
+    caps = latest_caps(stock_caps, as_date(start))
+    totals = sector_caps(member_caps(listed, caps, start, inclusive=False))
+    return (_weighted(listed, caps, totals, start, names=("bk_name", "stock_name"))
+            .select("bk_code", "bk_name", "ts_code", "stock_name", "trade_date",
+                    F.col("total_mv").alias("stock_mv"), "bk_mv", "weight"))
 
 
 def quoted_members(members: DataFrame, listings: DataFrame, stock_caps: DataFrame, stock_quotes: DataFrame,
@@ -56,11 +72,10 @@ def quoted_members(members: DataFrame, listings: DataFrame, stock_caps: DataFram
     """
     listed = listed_members_of(members, listings)
     caps = latest_caps(stock_caps, as_date(start))
-    totals = sector_caps(member_caps(listed, caps, start, inclusive=False)).withColumnRenamed("total_mv", "bk_mv")
+    totals = sector_caps(member_caps(listed, caps, start, inclusive=False))
     quotes = (latest_quotes(stock_quotes, as_date(start))
               .select("ts_code", "trade_date", "pct_chg", F.lit(1).alias("quoted")))
-    rows = member_caps(listed, caps.join(quotes, ["ts_code", "trade_date"], "left"), start, False, "pct_chg", "quoted")
-    return rows.join(totals, ["bk_code", "trade_date"]).withColumn("weight", weight("total_mv", "bk_mv"))
+    return _weighted(listed, caps.join(quotes, ["ts_code", "trade_date"], "left"), totals, start, ("pct_chg", "quoted"))
 
 
 def _weighted_days(members: DataFrame, listings: DataFrame, stock_caps: DataFrame, stock_quotes: DataFrame,

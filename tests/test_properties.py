@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import re
+from decimal import Decimal
 
-from sectorflow.plans import market, membership
-from sectorflow.sources.raw import Tables
+from sectorflow.plans import market, membership, returns
+from sectorflow.sources.raw import RAW_SCHEMAS, Tables
 
 
 def test_overlap_estimate_meets_its_error_bounds(spark, data_dir):
@@ -42,3 +45,22 @@ def test_no_cartesian_product_or_python_in_the_sector_plans(spark, data_dir):
     plan = market.sector_daily(t.members, t.listings, t.stock_caps)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
+
+
+def test_member_caps_travel_to_their_sector_by_month(spark):
+    landed = dt.datetime(2024, 3, 1)
+    members = spark.createDataFrame([("BK0001", "甲", "t", code, f"n{code}", dt.date(2024, 1, 1)) for code in ("600001", "600002")],
+                                    RAW_SCHEMAS["members"])
+    listings = spark.createDataFrame([(f"{code}.SH", "n", "20200101", None) for code in ("600001", "600002")], RAW_SCHEMAS["listings"])
+    caps = spark.createDataFrame(
+        [(f"{code}.SH", day, None if mv is None else Decimal(mv), landed) for code, day, mv in [
+            ("600001", "20240131", 10000), ("600002", "20240131", 30000), ("600001", "20240201", 20000), ("600002", "20240201", None)]],
+        RAW_SCHEMAS["stock_caps"])
+    weights = returns.member_weights(members, listings, caps)
+    assert sorted((r.trade_date.isoformat(), r.ts_code, r.stock_name, r.bk_mv, r.weight) for r in weights.collect()) == [
+        ("2024-01-31", "600001.SH", "n600001", Decimal(4), Decimal("0.25")),
+        ("2024-01-31", "600002.SH", "n600002", Decimal(4), Decimal("0.75")),
+        ("2024-02-01", "600001.SH", "n600001", Decimal(2), Decimal(1)),
+        ("2024-02-01", "600002.SH", "n600002", Decimal(2), None)]
+    plan = weights._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"Join \[bk_code#\d+, (trade_date|ts_code)#\d+", plan)
