@@ -18,6 +18,8 @@ from sectorflow.sources.raw import Tables
 from sectorflow.sources.store import replace_table
 
 KEY = ["ts_code", "trade_date"]
+# Rows of a table whose keys one task of a rule report counts.
+TASK_ROWS = 500_000
 
 
 def caps_ingest(stock_caps: DataFrame) -> DataFrame:
@@ -70,8 +72,14 @@ def write_listings(listings: DataFrame, path: str, quarantine_path: str) -> str:
 
 
 def _rule_report(tagged: DataFrame, group: list[str]) -> DataFrame:
-    """Count raw rows per (rule, key); keyed rules only count when more than one row shares the key."""
-    exploded = tagged.select(F.explode("hits").alias("hit")).select("hit.*")
+    """Count raw rows per (rule, key); keyed rules only count when more than one row shares the key.
+
+    Nearly every row has a key of its own, so counting where the rows are read would hold the keys of a whole file
+    split in memory.  The rows are dealt out by key first, to more tasks the more rows there are; counting them for
+    that reads no column.
+    """
+    tasks = tagged.count() // TASK_ROWS + 1
+    exploded = tagged.select(F.explode("hits").alias("hit")).select("hit.*").repartition(tasks, "rule", *group)
     counts = exploded.groupBy("rule", *group).agg(F.count(F.lit(1)).alias("n_rows"))
     return counts.where((F.col("rule") != "repeated_key") | (F.col("n_rows") > 1))
 

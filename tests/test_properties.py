@@ -7,7 +7,9 @@ import os
 import re
 from decimal import Decimal
 
-from sectorflow.plans import market, membership, returns
+from pyspark.sql import functions as F
+
+from sectorflow.plans import feeds, market, membership, returns
 from sectorflow.sources.raw import RAW_SCHEMAS, Tables
 
 
@@ -64,3 +66,13 @@ def test_member_caps_travel_to_their_sector_by_month(spark):
         ("2024-02-01", "600002.SH", "n600002", Decimal(2), None)]
     plan = weights._jdf.queryExecution().executedPlan().toString()
     assert not re.search(r"Join \[bk_code#\d+, (trade_date|ts_code)#\d+", plan)
+
+
+def test_rule_reports_count_few_keys_in_a_task(spark, monkeypatch):
+    monkeypatch.setattr(feeds, "TASK_ROWS", 100)
+    day = dt.date(2024, 1, 1)
+    rows = [("BK0001", "a", "t", f"{i:06d}", "s", day) for i in range(500)] * 2
+    report = feeds.members_violations(spark.createDataFrame(rows, RAW_SCHEMAS["members"]).coalesce(1))
+    found = report.select("rule", "stock_code", "n_rows", F.spark_partition_id().alias("task")).collect()
+    assert sorted((r.rule, r.stock_code, r.n_rows) for r in found) == [("repeated_key", f"{i:06d}", 2) for i in range(500)]
+    assert len({r.task for r in found}) > 5
