@@ -40,6 +40,7 @@ def _weighted(listed: DataFrame, caps: DataFrame, totals: DataFrame, start: dt.d
     month = F.trunc("trade_date", "month").alias("month")
     months = (caps.where(F.col("trade_date") > F.lit(as_date(start)))
               .withColumn("total_mv", cap_in_100m("total_mv"))
+              .repartition("ts_code")  # serves both the months and the join to the security's sectors
               .groupBy("ts_code", month).agg(F.collect_list(F.struct(*values)).alias("days"))
               .select("ts_code", "month", *[F.col(f"days.{v}").alias(v) for v in values]))
     sector_months = (totals.groupBy("bk_code", month)

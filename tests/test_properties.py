@@ -66,6 +66,7 @@ def test_member_caps_travel_to_their_sector_by_month(spark):
         ("2024-02-01", "600002.SH", "n600002", Decimal(2), None)]
     plan = weights._jdf.queryExecution().executedPlan().toString()
     assert not re.search(r"Join \[bk_code#\d+, (trade_date|ts_code)#\d+", plan)
+    assert not re.search(r"hashpartitioning\(ts_code#\d+, (month|_groupingexpression)#\d+", plan)
 
 
 def test_rule_reports_count_few_keys_in_a_task(spark, monkeypatch):
