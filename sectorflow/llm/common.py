@@ -18,6 +18,8 @@ from sectorflow.session import ensure_checkpoint_dir
 WHITE_SPACE = "\\x20\\x09-\\x0D"
 # Text handled at once; intermediate arrays take about forty times as much.
 BLOCK_BYTES = 1 << 20
+# The same where arrays hold several numbers for each character, so that a worker keeps little memory between tasks.
+SMALL_BLOCK_BYTES = 1 << 18
 # Most labelled texts that a classifier is fitted on.
 SAMPLE_ROWS = 20_000
 
@@ -37,10 +39,10 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def written(df: DataFrame) -> DataFrame:
+def written(df: DataFrame, **options: str) -> DataFrame:
     """Like ``cut_lineage``, as a Parquet table, whose size the planner knows when it picks a join."""
     path = f"{shared_folder(df.sparkSession)}/table-{uuid.uuid4()}"
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -126,7 +128,7 @@ def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     text_starts = np.concatenate([[0], np.cumsum(lengths + 1)])
     hashes, starts, at = [], [], 0
     while at < len(data):
-        stop = min(at + 2 * BLOCK_BYTES, len(data))
+        stop = min(at + 2 * SMALL_BLOCK_BYTES, len(data))
         while stop < len(data) and not space[data[stop - 1]]:  # a block ends at white space
             gap = np.flatnonzero(space[data[at:stop]])
             stop = at + int(gap[-1]) + 1 if len(gap) else min(2 * stop - at, len(data))
@@ -134,7 +136,7 @@ def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         inside = np.concatenate([[False], ~space[block], [False]])
         edges = np.flatnonzero(inside[1:] != inside[:-1])
         first, last = edges[0::2], edges[1::2]
-        power, inverse = _powers(max(2 * BLOCK_BYTES, 1 << (len(block) - 1).bit_length()))
+        power, inverse = _powers(max(2 * SMALL_BLOCK_BYTES, 1 << (len(block) - 1).bit_length()))
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values[block] * power[:len(block)])])
         hashes.append(mix((sums[last] - sums[first]) * inverse[first]))
         starts.append(first + at)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sectorflow.llm.common import batch_slices, cut_lineage, read_table
-from sectorflow.llm.tokens import default_tokenizer, word_tokenizer
+from sectorflow.llm.tokens import BLOCK_BYTES, default_tokenizer, word_tokenizer
 
 SEQUENCE = 1024
 
@@ -83,7 +83,7 @@ def _pieces(documents: DataFrame, tokenizer: str, end_id: int, most: int) -> Dat
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, part, seen = word_tokenizer(tokenizer), TaskContext.get().partitionId(), defaultdict(int)
         width, end = words.dtype.itemsize, np.array([end_id], words.dtype).tobytes()
-        for batch in batch_slices(batches, "text"):
+        for batch in batch_slices(batches, "text", BLOCK_BYTES):
             rows = []
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), words.encode(batch.column("text").to_pylist())):
                 ids += end

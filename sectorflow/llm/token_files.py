@@ -23,8 +23,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sectorflow.llm.common import batch_slices, cut_lineage, read_table, shared_folder
-from sectorflow.llm.tokens import default_tokenizer, word_tokenizer
+from sectorflow.llm.common import batch_slices, read_table, shared_folder, written
+from sectorflow.llm.tokens import BLOCK_BYTES, default_tokenizer, word_tokenizer
 
 BLOCK_TOKENS = 1 << 18
 # Byte lengths of the four numbers that a control byte describes.
@@ -50,35 +50,30 @@ def unpack(control: bytes, data: bytes, n: int) -> np.ndarray:
 
 
 def token_ids(documents: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
-    """(doc_id, ids): ids of each whole text and ``end_id``, compressed; null text counts as empty."""
+    """(doc_id, ids): ids of each whole text and ``end_id``; null text counts as empty."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = word_tokenizer(tokenizer)
         end = np.array([end_id], words.dtype).tobytes()
-        for batch in batch_slices(batches, "text"):
+        for batch in batch_slices(batches, "text", BLOCK_BYTES):
             ids, width = [x + end for x in words.encode(batch.column("text").to_pylist())], words.dtype.itemsize
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch.column("doc_id"), "n": pa.array([len(x) // width for x in ids], pa.int64()),
                 "width": pa.array([width] * len(ids), pa.int32()),
-                "ids": pa.array([pa.compress(x, "zstd", asbytes=True) for x in ids], pa.binary())})
+                "ids": pa.array(ids, pa.binary())})
         words.forget()
 
     return (documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
             .mapInArrow(encode, "doc_id long, n long, width int, ids binary"))
 
 
-def _ids(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-    for n, width, ids in zip(*(batch.column(c).to_pylist() for c in ("n", "width", "ids"))):
-        yield np.frombuffer(pa.decompress(ids, n * width, "zstd"), f"<u{width}")
-
-
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(1, np.int64)
-    for batch in batches:
-        for ids in _ids(batch):
-            more = np.bincount(ids, minlength=len(counts))
-            more[:len(counts)] += counts
-            counts = more
+    for batch in batch_slices(batches, "ids"):
+        ids = np.frombuffer(b"".join(batch.column("ids").to_pylist()), f"<u{batch.column('width')[0]}")
+        more = np.bincount(ids, minlength=len(counts))
+        more[:len(counts)] += counts
+        counts = more
     found = np.flatnonzero(counts)
     yield pa.RecordBatch.from_pydict({"id": found, "n": counts[found]})
 
@@ -90,9 +85,9 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
     an empty table gives files without blocks.
     """
     spark = documents.sparkSession
-    tokens = cut_lineage(token_ids(documents, tokenizer, end_id))
+    tokens = written(token_ids(documents, tokenizer, end_id), compression="zstd")
     # One row for each id that occurs: never more than the vocabulary.
-    counts = tokens.mapInArrow(_count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
+    counts = tokens.select("width", "ids").mapInArrow(_count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
     ranked = counts.sort_values(["n", "id"], ascending=[False, True])["id"].to_numpy()
     spark.createDataFrame([(ranked.astype("<u4").tobytes(),)], "ids binary").write.parquet(f"{path}/ranks")
     ranks = np.zeros(int(ranked.max(initial=0)) + 1, "<u4")
@@ -100,22 +95,23 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, block, start = TaskContext.get().partitionId(), 0, 0
-        docs, held, size = [], [], 0
+        docs, lengths, held, size = [], [], [], 0
 
         def full() -> pa.RecordBatch:
-            control, data = pack(np.concatenate(held))
+            control, data = pack(ranks[np.frombuffer(b"".join(held), f"<u{width}")])
             return pa.RecordBatch.from_pydict({
                 "part": [part], "block": [block], "start": [start], "doc_ids": [docs],
-                "lengths": [[len(x) for x in held]], "control": [control], "data": [data]})
+                "lengths": [lengths], "control": [control], "data": [data]})
 
         for batch in batches:
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), _ids(batch)):
+            for doc_id, n, width, ids in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "n", "width", "ids"))):
                 docs.append(doc_id)
-                held.append(ranks[ids])
-                size += len(ids)
+                lengths.append(n)
+                held.append(ids)
+                size += n
                 if size >= BLOCK_TOKENS:
                     yield full()
-                    block, start, docs, held, size = block + 1, start + size, [], [], 0
+                    block, start, docs, lengths, held, size = block + 1, start + size, [], [], [], 0
         if docs:
             yield full()
 

@@ -108,6 +108,18 @@ def test_words_encode_like_whole_texts():
     assert [np.frombuffer(x, words.dtype).tolist() for x in words.encode(texts)] == [x.ids for x in whole]
 
 
+def test_words_of_letters_are_encoded_once_without_search_for_boundaries(monkeypatch):
+    words, library, searched = WordTokenizer(default_tokenizer()), Tokenizer.from_file(default_tokenizer()), []
+    encode = words._whole
+    monkeypatch.setattr(words, "_whole", lambda texts: searched.extend(texts) or encode(texts))
+    texts = ["x größer œuvre, жук слово. naïve! x2 y\nz " + " ".join("ab" + chr(97 + i // 26 % 26) + chr(97 + i % 26) * (i // 676 + 1)
+                                                                 for i in range(30_000))] * 3
+    assert [np.frombuffer(x, words.dtype).tolist() for x in words.encode(texts)] == [x.ids for x in library.encode_batch(texts, add_special_tokens=False)]
+    assert sorted(set(searched)) == ["", "!", ",", ".", "x"]
+    words.forget()
+    assert words.encode(["a b"]) == [np.array(library.encode("a b").ids, words.dtype).tobytes()]
+
+
 def test_variable_length_coding_round_trip():
     numbers = np.array([0, 255, 256, 65_535, 65_536, 2**24, 2**32 - 1], "<u4")
     for n in range(len(numbers) + 1):
