@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sectorflow.llm.common import batch_slices, distinct, hashed_words, mix, read_table, written
+from sectorflow.llm.common import SMALL_BLOCK_BYTES, batch_slices, distinct, hashed_words, mix, read_table, written
 from sectorflow.llm.components import connected_components
 
 WORDS = 3
@@ -92,7 +92,7 @@ def part_signatures(shingles: np.ndarray, percent: int) -> list[tuple[int, int,
 
 def _describe(words: int, percent: int):
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batch_slices(batches, "text"):
+        for batch in batch_slices(batches, "text", SMALL_BLOCK_BYTES):
             sets = list(shingle_sets(batch.column("text"), words))
             cuts = [part_signatures(s, percent) if len(s) else [] for s in sets]
             flat = [cut for found in cuts for cut in found]

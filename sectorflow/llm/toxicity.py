@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sectorflow.llm.common import SAMPLE_ROWS, batch_slices, cut_lineage, distinct, fold, labelled_texts, read_table, text_slices
+from sectorflow.llm.common import SAMPLE_ROWS, SMALL_BLOCK_BYTES, batch_slices, cut_lineage, distinct, fold, labelled_texts, read_table, text_slices
 
 ORDERS = (4, 5, 6)
 BUCKET_BITS = 20
@@ -70,7 +70,7 @@ class ToxicityModel:
             keep = table != 0
             for texts in columns:
                 sums = [np.zeros(0)]
-                for part in text_slices(texts):
+                for part in text_slices(texts, SMALL_BLOCK_BYTES):
                     rows, found = _present(part, keep)
                     sums.append(np.bincount(rows, table[found], len(part)))
                 yield pa.array(1 / (1 + np.exp(-(intercept + np.concatenate(sums)))))
@@ -80,7 +80,7 @@ class ToxicityModel:
 
 def _class_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts, texts = np.zeros((2, 1 << BUCKET_BITS), np.int32), np.zeros(2, np.int64)
-    for batch in batch_slices(batches, "text"):
+    for batch in batch_slices(batches, "text", SMALL_BLOCK_BYTES):
         labels = batch.column("label").to_numpy(zero_copy_only=False)
         rows, buckets = _present(batch.column("text"))
         for label in (0, 1):
@@ -111,7 +111,7 @@ def fit(texts: DataFrame, sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:
     keep[buckets] = True
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batch_slices(batches, "text"):
+        for batch in batch_slices(batches, "text", SMALL_BLOCK_BYTES):
             rows, found = _present(batch.column("text"), keep)
             offsets = np.searchsorted(rows, np.arange(batch.num_rows + 1)).astype(np.int32)
             yield pa.RecordBatch.from_pydict({

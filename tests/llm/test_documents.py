@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from sectorflow.llm import exact_dedup, jaccard_join, language_model, licenses, mixing, packing, quality, token_files
+from sectorflow.llm.common import hashed_words
 from sectorflow.llm.tokens import WordTokenizer, default_tokenizer
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -120,6 +123,16 @@ def test_words_of_letters_are_encoded_once_without_search_for_boundaries(monkeyp
     assert words.encode(["a b"]) == [np.array(library.encode("a b").ids, words.dtype).tobytes()]
 
 
+def test_hashing_words_needs_little_memory_beside_the_hashes():
+    texts = pa.array(["many words " * 200_000])
+    hashed_words(texts)  # tables that are kept are built now
+    tracemalloc.start()
+    hashes, _ = hashed_words(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(hashes) == 400_000 and len(set(hashes.tolist())) == 2 and peak < 40_000_000
+
+
 def test_variable_length_coding_round_trip():
     numbers = np.array([0, 255, 256, 65_535, 65_536, 2**24, 2**32 - 1], "<u4")
     for n in range(len(numbers) + 1):
