@@ -27,6 +27,10 @@ FEATURES = 16_384
 # A kept bucket is at least e times as frequent in one class as in the other.
 LEAST_RATIO = 1.0
 FIT_PARTITIONS = 12
+# Bucket counts are added up and sent to the driver in so many ranges.
+RANGES = 16
+# Text features that the fit handles at once.
+BLOCK = 1 << 16
 
 
 def _present(texts: pa.Array, keep: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -79,6 +83,7 @@ class ToxicityModel:
 
 
 def _class_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts of each class, and how many of them hold each bucket, as a row for each range of buckets."""
     counts, texts = np.zeros((2, 1 << BUCKET_BITS), np.int32), np.zeros(2, np.int64)
     for batch in batch_slices(batches, "text", SMALL_BLOCK_BYTES):
         labels = batch.column("label").to_numpy(zero_copy_only=False)
@@ -87,7 +92,15 @@ def _class_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             counts[label] += np.bincount(buckets[labels[rows] == label], minlength=counts.shape[1]).astype(np.int32)
             texts[label] += (labels == label).sum()
     if texts.any():
-        yield pa.RecordBatch.from_pydict({"label": [0, 1], "texts": texts, "counts": [c.tobytes() for c in counts]})
+        yield pa.RecordBatch.from_pydict({"range": np.arange(RANGES), "texts": [texts.tobytes()] * RANGES,
+                                          "counts": [c.tobytes() for c in np.split(counts, RANGES, 1)]})
+
+
+def _added(rows: pa.Table) -> pa.Table:
+    """One row for all rows of a range."""
+    texts, counts = (sum(np.frombuffer(x, kind) for x in rows.column(name).to_pylist())
+                     for name, kind in (("texts", np.int64), ("counts", np.int32)))
+    return pa.table({"range": rows.column("range")[:1].combine_chunks(), "texts": [texts.tobytes()], "counts": [counts.tobytes()]})
 
 
 def fit(texts: DataFrame, sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:
@@ -97,15 +110,18 @@ def fit(texts: DataFrame, sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:
     """
     texts = cut_lineage(texts.select("text", "label").limit(sample_rows).repartition(FIT_PARTITIONS))
     size = 1 << BUCKET_BITS
-    counts, n = np.zeros((2, size)), np.zeros(2)
-    for row in texts.mapInArrow(_class_counts, "label long, texts long, counts binary").toLocalIterator():
-        counts[row["label"]] += np.frombuffer(row["counts"], np.int32)
-        n[row["label"]] += row["texts"]
+    schema = "range long, texts binary, counts binary"
+    ranges = texts.mapInArrow(_class_counts, schema).groupBy("range").applyInArrow(_added, schema).toArrow().to_pylist()
+    n = np.frombuffer(ranges[0]["texts"], np.int64) if ranges else np.zeros(2)
     if not n.all():
         share = (n[1] + 1) / (n.sum() + 2)
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), float(np.log(share / (1 - share))))
-    ratio = np.log((counts[1] + 1) / (n[1] + 2)) - np.log((counts[0] + 1) / (n[0] + 2))
-    telling = np.abs(ratio) * np.sqrt(counts.sum(0)) * ((counts.sum(0) >= 3) & (np.abs(ratio) >= LEAST_RATIO))
+    ratio, telling = np.zeros((RANGES, size // RANGES)), np.zeros((RANGES, size // RANGES))
+    for row in ranges:
+        counts, k = np.frombuffer(row["counts"], np.int32).reshape(2, -1), row["range"]
+        ratio[k] = np.log((counts[1] + 1) / (n[1] + 2)) - np.log((counts[0] + 1) / (n[0] + 2))
+        telling[k] = np.abs(ratio[k]) * np.sqrt(counts.sum(0)) * ((counts.sum(0) >= 3) & (np.abs(ratio[k]) >= LEAST_RATIO))
+    ratio, telling = ratio.ravel(), telling.ravel()
     buckets = np.sort(np.argsort(-telling, kind="stable")[:min(FEATURES, int((telling > 0).sum()))])
     keep = np.zeros(size, bool)
     keep[buckets] = True
@@ -116,12 +132,12 @@ def fit(texts: DataFrame, sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:
             offsets = np.searchsorted(rows, np.arange(batch.num_rows + 1)).astype(np.int32)
             yield pa.RecordBatch.from_pydict({
                 "label": batch.column("label"),
-                "found": pa.ListArray.from_arrays(offsets, pa.array(found.astype(np.int32)))})
+                "found": pa.ListArray.from_arrays(offsets, pa.array(np.searchsorted(buckets, found).astype(np.int32)))})
 
     table = texts.mapInArrow(features, "label int, found array<int>").toArrow().combine_chunks()
     found = table.column("found")
-    rows = np.repeat(np.arange(len(table)), pc.list_value_length(found).to_numpy())
-    at = np.searchsorted(buckets, pc.list_flatten(found).to_numpy())
+    rows = np.repeat(np.arange(len(table), dtype=np.int32), pc.list_value_length(found).to_numpy())
+    at = pc.list_flatten(found).to_numpy()
     y = table.column("label").to_numpy().astype(float)
     weights, intercept = _logistic(rows, at, ratio[buckets], y)
     return ToxicityModel(buckets, weights * ratio[buckets], intercept)
@@ -129,9 +145,25 @@ def fit(texts: DataFrame, sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:
 
 def _logistic(rows: np.ndarray, at: np.ndarray, scale: np.ndarray, y: np.ndarray,
               penalty: float = 1e-4, steps: int = 300) -> tuple[np.ndarray, float]:
-    """Logistic regression with squared penalty on sparse scaled features, by accelerated gradient steps."""
-    values = scale[at]
-    norms = np.bincount(rows, values**2, len(y)) + 1
+    """Logistic regression with squared penalty on sparse scaled features, by accelerated gradient steps.
+
+    Text ``rows[i]`` holds feature ``at[i]``.  Sums run over blocks of these pairs, so that nothing else is as long as they are.
+    """
+    blocks = [(rows[i:i + BLOCK], at[i:i + BLOCK]) for i in range(0, len(rows), BLOCK)]
+
+    def by_text(values: np.ndarray) -> np.ndarray:
+        sums = np.zeros(len(y))
+        for text, feature in blocks:
+            np.add.at(sums, text, values[feature])
+        return sums
+
+    def by_feature(values: np.ndarray) -> np.ndarray:
+        sums = np.zeros(len(scale))
+        for text, feature in blocks:
+            np.add.at(sums, feature, scale[feature] * values[text])
+        return sums
+
+    norms = by_text(scale**2) + 1
     rate = 4 / norms.mean()
     w, b = np.zeros(len(scale)), float(np.log(y.mean() / (1 - y.mean())))
     seen, last = w.copy(), b
@@ -139,10 +171,10 @@ def _logistic(rows: np.ndarray, at: np.ndarray, scale: np.ndarray, y: np.ndarray
     for step in range(steps):
         momentum = step / (step + 3)
         ahead, bias = w + momentum * (w - seen), b + momentum * (b - last)
-        p = 1 / (1 + np.exp(-np.clip(bias + np.bincount(rows, values * ahead[at], len(y)), -500, 500)))
+        p = 1 / (1 + np.exp(-np.clip(bias + by_text(scale * ahead), -500, 500)))
         error = balance * (p - y) / len(y)
         seen, last = w, b
-        w = ahead - rate * (np.bincount(at, values * error[rows], len(scale)) + penalty * ahead)
+        w = ahead - rate * (by_feature(error) + penalty * ahead)
         b = bias - rate * error.sum()
     return w, b
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from sectorflow.llm import toxicity
@@ -46,3 +48,17 @@ def test_without_labels_the_score_is_constant(spark):
     assert toxicity.fit(empty).intercept == 0
     only_clean = spark.createDataFrame([("a b c", 0)] * 8, "text string, label int")
     assert toxicity.fit(only_clean).intercept < 0
+
+
+def test_fit_takes_little_memory_beside_its_features():
+    texts, features = 2_000, 1_000_000
+    rng = np.random.default_rng(5)
+    rows = np.sort(rng.integers(0, texts, features)).astype(np.int32)
+    at = rng.integers(0, 500, features).astype(np.int32)
+    y = (np.arange(texts) % 2).astype(float)
+    tracemalloc.start()
+    weights, _ = toxicity._logistic(rows, at, rng.normal(size=500), y, steps=3)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.isfinite(weights).all() and weights.any()
+    assert peak < 4 * features
